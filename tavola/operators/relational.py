@@ -70,3 +70,38 @@ def expand_bag(df: DataFrame, count: str) -> DataFrame:
     """Undo a pre-aggregation: repeat each row ``count`` times and drop the count column."""
     repeated = df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(count).cast("int"))))
     return repeated.drop("_copy", count)
+
+
+def sequence_moments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Per key: ``n``, ``sum_y`` and ``sum_xy`` where ``x`` numbers the key's rows 1..n in
+    ``order`` and ``y`` is ``value``; rows with a NULL ``value`` must be removed beforehand.
+
+    This is what a least-squares trend over "the k-th event of a key" needs, computed without
+    putting all rows of one key into one task: the rows are range-partitioned on
+    (keys, order), so a key with very many rows spans several tasks. Each task numbers its own
+    slice of a key, and the slices are then stitched together with the row counts of the slices
+    before them (a small per-slice table).
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+              .withColumn("_slice", F.spark_partition_id()))
+    local = Window.partitionBy("_slice", *keys).orderBy(*order)
+    numbered = sliced.withColumn("_x", F.row_number().over(local).cast("double"))
+    y = F.col(value).cast("double")
+    per_slice = numbered.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_n"), F.sum(y).alias("_sy"), F.sum(F.col("_x") * y).alias("_sxy"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("double")
+    stitched = per_slice.withColumn("_sxy", F.col("_sxy") + offset * F.col("_sy"))
+    return stitched.groupBy(*keys).agg(F.sum("_n").alias("n"), F.sum("_sy").alias("sum_y"),
+                                       F.sum("_sxy").alias("sum_xy"))
+
+
+def trend_slope(n: Column, sum_y: Column, sum_xy: Column) -> Column:
+    """Least-squares slope of y on x = 1..n from the sums of :func:`sequence_moments`."""
+    nd = n.cast("double")
+    sum_x = nd * (nd + 1) / 2
+    sum_xx = nd * (nd + 1) * (2 * nd + 1) / 6
+    return (nd * sum_xy - sum_x * sum_y) / (nd * sum_xx - sum_x * sum_x)
