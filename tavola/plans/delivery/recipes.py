@@ -104,7 +104,7 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per line
 
-def _named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
+def named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
     """Numbered lines with ``exclusion_names`` and ``extra_names`` ('' when none).
 
     Ids are exploded with their place in the list, named by a join with the toppings table, and
@@ -136,7 +136,7 @@ def _named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
 def resolved_order_lines(lines: DataFrame, types: DataFrame, toppings: DataFrame) -> DataFrame:
     """Every line numbered, with its product name and the names of its excluded and extra
     ingredients in written order (unknown ids skipped, '' when none)."""
-    named = _named_lists(numbered_lines(lines), toppings)
+    named = named_lists(numbered_lines(lines), toppings)
     with_product = named.join(product_names(types), "pizza_id", "left")
     return with_product.select("order_id", "line_no", "customer_id", "pizza_id",
                                F.col("pizza_name").alias("product_name"), "exclusion_names",
