@@ -1,8 +1,8 @@
 """Relational building blocks shared by the analyses."""
 
-from tavola.operators.relational import (BROADCAST_MAX_ROWS, delete_where, expand_bag, first_by,
-                                         number_lines, rows_at_max, sequence_moments, small_side,
-                                         top_k, trend_slope)
+from tavola.operators.relational import (delete_where, expand_bag, first_by,
+                                         number_lines, rows_at_max, sequence_moments, top_k,
+                                         trend_slope)
 
-__all__ = ["BROADCAST_MAX_ROWS", "delete_where", "expand_bag", "first_by", "number_lines",
-           "rows_at_max", "sequence_moments", "small_side", "top_k", "trend_slope"]
+__all__ = ["delete_where", "expand_bag", "first_by", "number_lines",
+           "rows_at_max", "sequence_moments", "top_k", "trend_slope"]

@@ -13,21 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The size is counted, not assumed; a larger side is returned unmarked and Spark joins it with a
-    shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              values: Sequence[str] = ()) -> DataFrame:
     """One row per key: the smallest by ``order`` (then ``values``), as an aggregate.

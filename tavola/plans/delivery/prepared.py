@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import (distance_km, duration_min, id_array, is_delivered, missing_to_null,
                               pickup_time)
-from tavola.operators import number_lines, small_side
+from tavola.operators import number_lines
 
 # Prices of a pizza: the flagship product and everything else (unknown or NULL ids included).
 PREMIUM_PRODUCT = 1
@@ -92,5 +92,6 @@ def order_rollup(lines: DataFrame) -> DataFrame:
 
 
 def product_names(types: DataFrame) -> DataFrame:
-    """``pizza_id, pizza_name`` marked for broadcast after a size check."""
-    return small_side(types.select("pizza_id", "pizza_name"))
+    """``pizza_id, pizza_name``; a catalogue table, which Spark broadcasts when its measured
+    size is under the broadcast threshold."""
+    return types.select("pizza_id", "pizza_name")

@@ -16,22 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import id_array, week_from_jan1
-from tavola.operators import small_side, top_k
+from tavola.operators import top_k
 from tavola.plans.delivery.prepared import delivered_order_ids, numbered_lines, product_names
 from tavola.sources import Source
 
-EMPTY_IDS = F.array().cast("array<int>")
+
+
+def _no_ids() -> Column:
+    return F.array().cast("array<int>")
 
 
 def ingredient_names(toppings: DataFrame) -> DataFrame:
-    """``ingredient_id, ingredient_name``, marked for broadcast after a size check."""
-    return small_side(toppings.select(F.col("topping_id").alias("ingredient_id"),
-                                      F.col("topping_name").alias("ingredient_name")))
+    """``ingredient_id, ingredient_name`` of the toppings catalogue."""
+    return toppings.select(F.col("topping_id").alias("ingredient_id"),
+                           F.col("topping_name").alias("ingredient_name"))
 
 
 def recipe_ids(recipes: DataFrame) -> DataFrame:
     """``pizza_id, recipe_ids``: each recipe's parsed id list (any length, repeats kept)."""
-    return small_side(recipes.select("pizza_id", id_array(F.col("toppings")).alias("recipe_ids")))
+    return recipes.select("pizza_id", id_array(F.col("toppings")).alias("recipe_ids"))
 
 
 def carried_ids(lines: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def carried_ids(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     with_recipe = lines.join(recipe_ids(recipes), "pizza_id", "left")
     return with_recipe.withColumns({
         "exclusion_ids": id_array(F.col("exclusions")),
-        "carried_ids": F.concat(F.coalesce(F.col("recipe_ids"), EMPTY_IDS),
+        "carried_ids": F.concat(F.coalesce(F.col("recipe_ids"), _no_ids()),
                                 id_array(F.col("extras")))})
 
 

@@ -13,8 +13,8 @@ Conventions shared by all analyses:
 Scale: sales are the fact table and one account (walk-in guests) can hold a large share of it.
 Per-customer results are plain aggregates, which Spark combines map-side before the shuffle, and
 joins to the members table run on sales pre-aggregated to (customer, day, dish) counts, so no
-single task ever receives one customer's raw rows. The menu is a catalogue table and is broadcast
-after its size is checked.
+single task ever receives one customer's raw rows. The menu is a catalogue table; Spark broadcasts
+it when its measured size is under the broadcast threshold and falls back to a shuffle join above.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import month_start
-from tavola.operators import expand_bag, first_by, rows_at_max, small_side, top_k
+from tavola.operators import expand_bag, first_by, rows_at_max, top_k
 from tavola.sources import Source
 
 RATE = 10            # points per unit spent
@@ -39,7 +39,7 @@ PROMOTION_THROUGH = dt.date(2025, 1, 31)
 
 def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales of dishes on the menu, with ``product_name`` and ``price``."""
-    dishes = small_side(menu.select("product_id", "product_name", "price"))
+    dishes = menu.select("product_id", "product_name", "price")
     return sales.join(dishes, "product_id")
 
 
@@ -65,8 +65,9 @@ def member_daily_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
     return counts.join(member_join_dates(members), "customer_id")
 
 
-def _points(price: F.Column, product_id: F.Column, rate: int, bonus_product: int,
-            multiplier: int) -> F.Column:
+def points_earned(price: F.Column, product_id: F.Column, rate: int, bonus_product: int,
+                  multiplier: int) -> F.Column:
+    """Points of one sale: ``price * rate``, times ``multiplier`` for the bonus dish."""
     factor = F.when(product_id == bonus_product, F.lit(multiplier)).otherwise(F.lit(1))
     return price.cast("bigint") * rate * factor
 
@@ -93,7 +94,7 @@ def first_purchase(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def top_product(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The most purchased dish and its count; ties to the lowest ``product_id``."""
     counts = sales.groupBy("product_id").agg(F.count("*").alias("purchases"))
-    named = counts.join(small_side(menu.select("product_id", "product_name")), "product_id")
+    named = counts.join(menu.select("product_id", "product_name"), "product_id")
     best = top_k(named, [F.col("purchases").desc(), F.col("product_id").asc()], 1)
     return best.select("product_id", "product_name", "purchases")
 
@@ -158,7 +159,7 @@ def loyalty_points(sales: DataFrame, menu: DataFrame, rate: int = RATE,
                    bonus_product: int = BONUS_PRODUCT, multiplier: int = MULTIPLIER) -> DataFrame:
     """Points per customer: ``rate`` per unit spent, the bonus dish times ``multiplier``."""
     priced = priced_sales(sales, menu)
-    earned = _points(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
+    earned = points_earned(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
     return priced.groupBy("customer_id").agg(F.sum(earned).alias("points"))
 
 
@@ -175,7 +176,7 @@ def promotion_points(sales: DataFrame, menu: DataFrame, members: DataFrame, rate
         F.col("order_date") <= F.lit(through))
     in_first_week = F.col("order_date").between(F.col("join_date"),
                                                 F.date_add(F.col("join_date"), days - 1))
-    normal = _points(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
+    normal = points_earned(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
     earned = F.when(in_first_week, F.col("price").cast("bigint") * rate * 2).otherwise(normal)
     return counted.groupBy("customer_id").agg(F.sum(earned * F.col("n")).alias("points"))
 
@@ -204,9 +205,9 @@ def customer_summary(sales: DataFrame, menu: DataFrame, members: DataFrame,
                      rate: int = RATE, bonus_product: int = BONUS_PRODUCT,
                      multiplier: int = MULTIPLIER) -> DataFrame:
     """One profile row per customer: items, visit days, spend, points and membership."""
-    prices = small_side(menu.select("product_id", "price"))
+    prices = menu.select("product_id", "price")
     priced = sales.join(prices, "product_id", "left")
-    earned = _points(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
+    earned = points_earned(F.col("price"), F.col("product_id"), rate, bonus_product, multiplier)
     profile = priced.groupBy("customer_id").agg(
         F.count("*").alias("items"),
         F.count_distinct("order_date").alias("visit_days"),

@@ -55,6 +55,7 @@ DELIVERY_TABLES = {
 
 ALL_TABLES = {**RESTAURANT_TABLES, **DELIVERY_TABLES}
 
-# Catalogue tables: a handful of rows that do not grow with the business. Joins to them may be
-# broadcast once their size has been checked (``tavola.operators.relational.small_side``).
+# Catalogue tables: a handful of rows that do not grow with the business. Spark broadcasts joins
+# to them when their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+# execution re-checks with the real size at run time); above it, joins shuffle.
 CATALOGUE_TABLES = ("diner_menu", "pizza_types", "pizza_recipes", "pizza_toppings")
