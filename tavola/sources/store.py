@@ -37,7 +37,7 @@ class TableStore:
         self.spark.catalog.createTable(f"{self.database}.{name}", path=location, source="parquet")
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
