@@ -12,20 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS_ONLY = r"^[0-9]+$"
-
-
-def list_pieces(text: Column) -> Column:
-    """``array<string>`` of the trimmed pieces between commas; NULL text gives an empty array."""
-    pieces = F.transform(F.split(text, ",", -1), lambda piece: F.trim(piece))
-    return F.coalesce(pieces, F.array().cast("array<string>"))
+# A comma-separated piece that, trimmed of spaces, is made only of ASCII digits.
+ID_PIECE = r"(?:^|,) *([0-9]+) *(?=,|$)"
 
 
 def id_array(text: Column) -> Column:
-    """``array<int>`` of the ids a list names, in written order, repeats kept, never NULL."""
-    digit_pieces = F.filter(list_pieces(text), lambda piece: piece.rlike(DIGITS_ONLY))
-    ids = F.transform(digit_pieces, lambda piece: piece.try_cast("int"))
-    return F.filter(ids, lambda value: value.isNotNull())
+    """``array<int>`` of the ids a list names, in written order, repeats kept, never NULL.
+
+    One native regular-expression pass picks the digit-only pieces; a piece too large for an int
+    names no id.
+    """
+    pieces = F.coalesce(F.regexp_extract_all(text, F.lit(ID_PIECE), 1),
+                        F.array().cast("array<string>"))
+    return F.filter(pieces.try_cast("array<int>"), lambda value: value.isNotNull())
 
 
 def slot_digits(text: Column, slot: int) -> Column:

@@ -58,21 +58,18 @@ def expand_bag(df: DataFrame, count: str) -> DataFrame:
 
 
 def sequence_moments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                     partitions: int | None = None) -> DataFrame:
+                     slice_by: Column) -> DataFrame:
     """Per key: ``n``, ``sum_y`` and ``sum_xy`` where ``x`` numbers the key's rows 1..n in
     ``order`` and ``y`` is ``value``; rows with a NULL ``value`` must be removed beforehand.
 
     This is what a least-squares trend over "the k-th event of a key" needs, computed without
-    putting all rows of one key into one task: the rows are range-partitioned on
-    (keys, order), so a key with very many rows spans several tasks. Each task numbers its own
-    slice of a key, and the slices are then stitched together with the row counts of the slices
-    before them (a small per-slice table).
+    putting all rows of one key into one task. ``slice_by`` cuts each key's rows into ordered
+    slices (for example the day of the ordering time; it must never decrease along ``order``).
+    Each (key, slice) is numbered on its own, in parallel, and the slices are stitched together
+    with the row counts of the slices before them, from a small per-slice table.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    local = Window.partitionBy("_slice", *keys).orderBy(*order)
+    sliced = df.withColumn("_slice", slice_by)
+    local = Window.partitionBy(*keys, "_slice").orderBy(*order)
     numbered = sliced.withColumn("_x", F.row_number().over(local).cast("double"))
     y = F.col(value).cast("double")
     per_slice = numbered.groupBy(*keys, "_slice").agg(

@@ -135,7 +135,8 @@ def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
         & (F.col("duration_min") > 0))
     speeds = done.withColumn("speed", F.col("distance_km").cast("double") / F.col("duration_min"))
     sums = sequence_moments(speeds, ["runner_id"],
-                            [F.col("pickup_time").asc(), F.col("order_id").asc()], "speed")
+                            [F.col("pickup_time").asc(), F.col("order_id").asc()], "speed",
+                            slice_by=F.to_date("pickup_time"))
     trend = sums.filter(F.col("n") >= 2)
     return trend.select("runner_id", F.col("n").alias("deliveries"),
                         trend_slope(F.col("n"), F.col("sum_y"), F.col("sum_xy")).alias("slope"))
