@@ -2,9 +2,10 @@
 
 A line's quantity of an ingredient is its count in the product's recipe ids plus the line's extra
 ids, set to 0 when the line's exclusions name it; only ids known to the toppings table count and a
-product without a recipe contributes its extras only. Per-line quantities, names and descriptions
-are computed inside each row with array functions and a lookup map of the (size-checked) toppings
-catalogue, so they need no shuffle beyond the one that numbers the lines.
+product without a recipe contributes its extras only. Per-line quantities explode each line's
+carried ids and count them per (line, ingredient); names of a line's listed ids are looked up
+inside the row from a map of the (size-checked) toppings catalogue. Neither needs a shuffle beyond
+the one that numbers the lines.
 
 Totals over many lines (usage, demand, top requests) first collapse lines to their distinct
 (product, exclusions, extras) texts with a count - a map-side partial aggregate - and only then
@@ -179,8 +180,7 @@ def order_line_labels(lines: DataFrame, types: DataFrame, toppings: DataFrame) -
 LINE_KEYS = ["order_id", "line_no", "customer_id", "pizza_id"]
 
 
-def _line_quantities_by_join(lines: DataFrame, recipes: DataFrame,
-                             toppings: DataFrame) -> DataFrame:
+def _line_quantities(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     # Numbering leaves the lines hash-partitioned by order_id; counting per (line, ingredient)
     # reuses that partitioning, so the count needs no further shuffle.
     copies = carried_ingredients(numbered_lines(lines), recipes, toppings, LINE_KEYS)
@@ -188,67 +188,28 @@ def _line_quantities_by_join(lines: DataFrame, recipes: DataFrame,
             .agg(F.count("*").alias("quantity")))
 
 
-def _kept_known(lines: DataFrame, recipes: DataFrame, names: Column) -> DataFrame:
-    """Numbered lines with ``_kept``: every carried copy of a known, not excluded ingredient id.
-
-    The id arrays are columns computed before the numbering window, so the per-element lambdas
-    below only touch small arrays, never the text parsing.
-    """
-    with_recipe = numbered_lines(lines).join(recipe_ids(recipes), "pizza_id", "left")
-    carried = F.concat(F.coalesce(F.col("recipe_ids"), _no_ids()), F.col("extra_ids"))
-    kept = F.filter(carried, lambda i: ~F.array_contains(F.col("exclusion_ids"), i)
-                    & F.map_contains_key(names, i))
-    return with_recipe.withColumn("_kept", kept)
-
-
-def _counted(kept: Column, names: Column) -> Column:
-    # array<struct<ingredient_id, ingredient_name, quantity>>, one entry per distinct id.
-    return F.transform(F.array_distinct(kept), lambda i: F.struct(
-        i.alias("ingredient_id"), F.try_element_at(names, i).alias("ingredient_name"),
-        F.size(F.filter(kept, lambda j: j == i)).cast("bigint").alias("quantity")))
-
-
 def line_ingredient_quantities(lines: DataFrame, recipes: DataFrame,
                                toppings: DataFrame) -> DataFrame:
     """Quantity of each known ingredient on every line, after extras and exclusions."""
-    names = topping_names(toppings)
-    if names is None:
-        counted = _line_quantities_by_join(lines, recipes, toppings)
-        return counted.select("order_id", "line_no", "ingredient_id", "ingredient_name",
-                              "quantity")
-    per_line = _kept_known(lines, recipes, names)
-    exploded = per_line.select("order_id", "line_no",
-                               F.explode(_counted(F.col("_kept"), names)).alias("_q"))
-    return exploded.select("order_id", "line_no", "_q.*")
-
-
-def _description_text(items: Column, product: Column, separator: str) -> Column:
-    text = F.transform(items, lambda s: F.when(
-        s["quantity"] > 1, F.concat(s["quantity"].cast("string"), F.lit("x"), s["name"]))
-        .otherwise(s["name"]))
-    return F.concat(F.coalesce(product, F.lit("")), F.lit(": "), F.array_join(text, separator))
+    counted = _line_quantities(lines, recipes, toppings)
+    return counted.select("order_id", "line_no", "ingredient_id", "ingredient_name", "quantity")
 
 
 def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame,
                           types: DataFrame, separator: str = ", ") -> DataFrame:
     """Per line: ``Name: 2xa, b, c``, ingredients sorted by lower-cased name, 'Nx' when N > 1."""
-    names = topping_names(toppings)
-    if names is None:
-        counted = _line_quantities_by_join(lines, recipes, toppings)
-        item = F.struct(F.lower("ingredient_name").alias("sort_key"),
-                        F.col("ingredient_name").alias("name"), F.col("quantity"))
-        per_line = counted.groupBy(*LINE_KEYS).agg(
-            F.array_sort(F.collect_list(item)).alias("_items"))
-    else:
-        kept = _kept_known(lines, recipes, names).filter(F.size("_kept") > 0)
-        items = F.transform(_counted(F.col("_kept"), names), lambda s: F.struct(
-            F.lower(s["ingredient_name"]).alias("sort_key"), s["ingredient_name"].alias("name"),
-            s["quantity"].alias("quantity")))
-        per_line = kept.select(*LINE_KEYS, F.array_sort(items).alias("_items"))
+    counted = _line_quantities(lines, recipes, toppings)
+    item = F.struct(F.lower("ingredient_name").alias("sort_key"),
+                    F.col("ingredient_name").alias("name"), F.col("quantity"))
+    per_line = counted.groupBy(*LINE_KEYS).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    text = F.transform(F.col("_items"), lambda s: F.when(
+        s["quantity"] > 1, F.concat(s["quantity"].cast("string"), F.lit("x"), s["name"]))
+        .otherwise(s["name"]))
     with_product = per_line.join(product_names(types), "pizza_id", "left")
+    description = F.concat(F.coalesce(F.col("pizza_name"), F.lit("")), F.lit(": "),
+                           F.array_join(text, separator))
     return with_product.select("order_id", "line_no", "customer_id",
-                               _description_text(F.col("_items"), F.col("pizza_name"), separator)
-                               .alias("description"))
+                               description.alias("description"))
 
 
 # ---------------------------------------------------------------- totals
