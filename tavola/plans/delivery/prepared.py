@@ -13,12 +13,11 @@ dispatches, so no join ever fans lines out and then collapses them again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import (distance_km, duration_min, id_array, is_delivered, missing_to_null,
                               pickup_time)
-from tavola.operators import number_lines
 
 # Prices of a pizza: the flagship product and everything else (unknown or NULL ids included).
 PREMIUM_PRODUCT = 1
@@ -70,15 +69,31 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     })
 
 
+# Copies of one line are expanded back at most this many per generated array.
+COPY_CHUNK = 1 << 16
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Typed lines with ``line_no`` 1.. per order, ordered by the raw fields, NULLs last.
 
     Identical lines take consecutive numbers; since they are identical, which copy takes which
-    number cannot change any result. The window is partitioned by ``order_id``: an order is one
-    basket, so no window partition is large.
+    number cannot change any result. Copies are first collapsed into one row with a count (a
+    map-side partial aggregate), so a large group of copies never reaches one task as raw rows;
+    id lists are parsed once per distinct line; the distinct lines of each order are numbered by
+    a window over ``order_id``; and copies are expanded back in chunks of at most ``COPY_CHUNK``.
     """
+    kinds = typed_lines(lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies")))
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    return number_lines(typed_lines(lines), ["order_id"], order)
+    before = Window.partitionBy("order_id").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    started = kinds.withColumn("_start", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    chunk = F.lit(COPY_CHUNK).cast("long")
+    chunked = started.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))))
+    in_chunk = F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk)
+    copies = chunked.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+    line_no = (F.col("_start") + F.col("_chunk") * chunk + F.col("_k")).cast("int")
+    return copies.withColumn("line_no", line_no).drop("_copies", "_start", "_chunk", "_k")
 
 
 def order_rollup(lines: DataFrame) -> DataFrame:
