@@ -51,10 +51,23 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def expand_bag(df: DataFrame, count: str) -> DataFrame:
-    """Undo a pre-aggregation: repeat each row ``count`` times and drop the count column."""
-    repeated = df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(count).cast("int"))))
-    return repeated.drop("_copy", count)
+# Largest number of copies generated from one array when a bag is expanded.
+EXPAND_CHUNK = 1 << 16
+
+
+def expand_bag(df: DataFrame, count: str, chunk: int | None = None) -> DataFrame:
+    """Undo a pre-aggregation: repeat each row ``count`` times and drop the count column.
+
+    Copies are generated in chunks of at most ``chunk`` per array, so a row standing for a huge
+    number of copies never builds one huge array.
+    """
+    size = F.lit(chunk or EXPAND_CHUNK).cast("long")
+    n = F.col(count).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.floor((n - 1) / size).cast("long"))))
+    in_chunk = F.least(size, n - F.col("_chunk") * size)
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+    return copies.drop("_chunk", "_copy", count)
 
 
 def sequence_moments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,

@@ -62,24 +62,30 @@ def largest_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return delivered.agg(F.max("items").alias("max_items"))
 
 
-def _delivered_typed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return typed_lines(lines.join(delivered_order_ids(deliveries), "order_id", "left_semi"))
+def _delivered_change_kinds(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    # Lines of delivered orders as distinct (order, customer, list texts) with a count ``n``,
+    # collapsed map-side before the shuffle; the lists are parsed once per distinct kind.
+    kinds = lines.groupBy("order_id", "customer_id", "exclusions", "extras").agg(
+        F.count("*").alias("n"))
+    delivered = kinds.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    return typed_lines(delivered)
 
 
 def modified_items_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas per customer with and without a change: ``customer_id, status, items``."""
-    typed = _delivered_typed_lines(lines, deliveries)
+    typed = _delivered_change_kinds(lines, deliveries)
     changed = (F.size("exclusion_ids") > 0) | (F.size("extra_ids") > 0)
     status = F.when(changed, F.lit("modified")).otherwise(F.lit("unmodified"))
     return (typed.withColumn("status", status).groupBy("customer_id", "status")
-            .agg(F.count("*").alias("items")))
+            .agg(F.sum("n").alias("items")))
 
 
 def items_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas with at least one exclusion and at least one extra: ``items``."""
-    typed = _delivered_typed_lines(lines, deliveries)
+    typed = _delivered_change_kinds(lines, deliveries)
     both = (F.size("exclusion_ids") > 0) & (F.size("extra_ids") > 0)
-    return typed.agg(F.count_if(both).alias("items"))
+    return typed.agg(F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).cast("bigint")
+                     .alias("items"))
 
 
 def _timed(lines: DataFrame) -> DataFrame:
