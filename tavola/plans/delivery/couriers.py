@@ -149,6 +149,37 @@ def cancellations_by_reason(deliveries: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("cancelled")))
 
 
+# Upper bounds (exclusive) of the pickup-wait bands, in minutes; the last band is open-ended.
+WAIT_BANDS = ((15, "0-15"), (30, "15-30"), (60, "30-60"))
+LAST_WAIT_BAND = "60+"
+
+
+def wait_band(minutes: F.Column) -> F.Column:
+    """Label of the pickup-wait band a number of whole minutes falls in."""
+    band = F.lit(LAST_WAIT_BAND)
+    for bound, label in reversed(WAIT_BANDS):
+        band = F.when(minutes < bound, F.lit(label)).otherwise(band)
+    return band
+
+
+def rating_by_wait_band(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per pickup-wait band: delivered orders, how many were rated, and their mean rating.
+
+    Orders are delivered orders with lines and a known order time; a rating counts when it is
+    1..5 and rates the order's own courier (copies count once).
+    """
+    waits = delivered_order_waits(lines, deliveries)
+    scores = (ratings.filter(F.col("rating").between(1, 5))
+              .dropDuplicates(["order_id", "runner_id"]).select("order_id", "runner_id", "rating"))
+    rated = waits.join(scores, ["order_id", "runner_id"], "left")
+    per_band = rated.groupBy(wait_band(F.col("pickup_minutes")).alias("wait_band")).agg(
+        F.count("*").alias("orders"),
+        F.count("rating").alias("rated_orders"),
+        F.sum("rating").alias("_total"))
+    mean = rounded(exact_mean(F.col("_total").cast("decimal(20,0)"), F.col("rated_orders")))
+    return per_band.select("wait_band", "orders", "rated_orders", mean.alias("avg_rating"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def runner_signups_per_week_job(spark: SparkSession, source: str) -> DataFrame:
@@ -194,3 +225,8 @@ def runner_speed_trend_job(spark: SparkSession, source: str) -> DataFrame:
 
 def cancellations_by_reason_job(spark: SparkSession, source: str) -> DataFrame:
     return cancellations_by_reason(Source(spark, source).pizza_deliveries)
+
+
+def rating_by_wait_band_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return rating_by_wait_band(t.pizza_lines, t.pizza_deliveries, t.runner_ratings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.functions import hour_start, weekday_name
+from tavola.functions import hour_start, ratio, rounded, weekday_name
 from tavola.plans.delivery.prepared import (delivered_order_ids, dispatches, order_rollup,
                                             product_names, typed_lines)
 from tavola.sources import Source
@@ -151,6 +151,23 @@ def daily_order_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return daily
 
 
+def customer_order_frequency(lines: DataFrame) -> DataFrame:
+    """Per delivery customer: orders, pizzas, first and last order day and the mean number of
+    days between orders (over orders with a known time; NULL with fewer than two)."""
+    timed_order = F.when(F.col("order_time").isNotNull(), F.col("order_id"))
+    per_customer = lines.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count("*").alias("items"),
+        F.count_distinct(timed_order).alias("_timed_orders"),
+        F.min(F.to_date("order_time")).alias("first_order_day"),
+        F.max(F.to_date("order_time")).alias("last_order_day"))
+    span = F.datediff("last_order_day", "first_order_day").cast("decimal(20,0)")
+    gaps = F.when(F.col("_timed_orders") >= 2, F.col("_timed_orders") - 1)
+    return per_customer.select("customer_id", "orders", "items", "first_order_day",
+                               "last_order_day", rounded(ratio(span, gaps.cast("decimal(18,0)")))
+                               .alias("mean_days_between"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def items_ordered_job(spark: SparkSession, source: str) -> DataFrame:
@@ -218,3 +235,7 @@ def order_size_profile_job(spark: SparkSession, source: str) -> DataFrame:
 def daily_order_kpis_job(spark: SparkSession, source: str) -> DataFrame:
     t = Source(spark, source)
     return daily_order_kpis(t.pizza_lines, t.pizza_deliveries)
+
+
+def customer_order_frequency_job(spark: SparkSession, source: str) -> DataFrame:
+    return customer_order_frequency(Source(spark, source).pizza_lines)

@@ -178,6 +178,20 @@ def test_success_and_scorecard(t):
     assert card[3].avg_rating == 4.0 and card[2].success_pct == 75.0
 
 
+def test_rating_by_wait_band(t):
+    got = {r.wait_band: (r.orders, r.rated_orders, r.avg_rating) for r in
+           couriers.rating_by_wait_band(t.pizza_lines, t.pizza_deliveries, t.runner_ratings)
+           .collect()}
+    assert got == {"0-15": (4, 4, 4.0), "15-30": (4, 4, 4.25)}
+
+
+def test_customer_order_frequency(t):
+    got = {r.customer_id: (r.orders, r.items, r.mean_days_between)
+           for r in orders.customer_order_frequency(t.pizza_lines).collect()}
+    assert got == {101: (3, 3, 3.5), 102: (2, 3, 7.0), 103: (2, 4, 6.0), 104: (2, 3, 3.0),
+                   105: (1, 1, None)}
+
+
 def test_cancellations(t):
     got = as_dict(couriers.cancellations_by_reason(t.pizza_deliveries), "reason", "cancelled")
     assert got == {"restaurant cancellation": 1, "customer cancellation": 1}
