@@ -1,4 +1,7 @@
-"""Cases the seed tables do not cover: boundaries, dirty values, empty inputs."""
+"""Cases the seed tables do not cover: boundaries, dirty values, empty inputs.
+
+Every row here is made up for the test, including the deliberately malformed list texts.
+"""
 
 import datetime as dt
 

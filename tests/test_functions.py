@@ -1,4 +1,5 @@
-"""Column expressions on hand-made values, including deliberately malformed text."""
+"""Column expressions on hand-made values, including deliberately malformed text (made up for the
+tests)."""
 
 import datetime as dt
 from decimal import Decimal
