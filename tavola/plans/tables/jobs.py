@@ -124,10 +124,6 @@ def delete_invalid_ratings_job(spark: SparkSession, source: str,
 
 # ---------------------------------------------------------------- delivery report
 
-REPORT_COLUMNS = ["customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
-                  "pickup_minutes", "duration_min", "distance_km", "km_per_min", "items"]
-
-
 def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per delivered order with lines: customer, courier, rating, times, trip, items."""
     orders = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"),
