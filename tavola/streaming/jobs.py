@@ -192,8 +192,12 @@ COPIES_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 
 
 def ingredient_totals(spark: SparkSession, copies_table: str, log: str, checkpoint: str,
-                      trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1) -> StreamingQuery:
-    """Second hop: running quantity per ingredient over the appended copies."""
+                      trigger: dict = AVAILABLE_NOW,
+                      files_per_batch: int = 10_000) -> StreamingQuery:
+    """Second hop: running quantity per ingredient over the appended copies.
+
+    The first hop writes one file per task and batch, so this hop takes many files per batch.
+    """
     copies = (spark.readStream.schema(COPIES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(copies_table))
     totals = (copies.groupBy("ingredient_id", "ingredient_name")
