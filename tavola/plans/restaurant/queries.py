@@ -228,6 +228,23 @@ def menu_sales_by_month(sales: DataFrame, menu: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("buyers"))
 
 
+def member_visit_frequency(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Visit days of each member per month, split into before and from the join date.
+
+    A visit day is a distinct dated sale day (any dish). The sales are first reduced to distinct
+    (customer, day) pairs with a map-side partial aggregate, so the join with members never
+    carries raw sales rows. ``period`` is 'before' or 'after' (the join day counts as after).
+    """
+    days = (sales.filter(F.col("order_date").isNotNull())
+            .select("customer_id", "order_date").distinct())
+    dated = days.join(member_join_dates(members), "customer_id")
+    period = F.when(F.col("order_date") < F.col("join_date"), F.lit("before")).otherwise(
+        F.lit("after"))
+    return (dated.groupBy("customer_id", month_start(F.col("order_date")).alias("month"),
+                          period.alias("period"))
+            .agg(F.count("*").alias("visit_days")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def customer_spend_job(spark: SparkSession, source: str) -> DataFrame:
@@ -301,3 +318,8 @@ def customer_summary_job(spark: SparkSession, source: str) -> DataFrame:
 def menu_sales_by_month_job(spark: SparkSession, source: str) -> DataFrame:
     t = Source(spark, source)
     return menu_sales_by_month(t.diner_sales, t.diner_menu)
+
+
+def member_visit_frequency_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return member_visit_frequency(t.diner_sales, t.diner_members)

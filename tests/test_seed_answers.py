@@ -92,6 +92,13 @@ def test_member_spend_before_after_and_summary(t):
     assert summary["A"].points == 860 and summary["B"].join_date == dt.date(2021, 1, 9)
 
 
+def test_member_visit_frequency(t):
+    got = {(r.customer_id, r.month.month, r.period): r.visit_days for r in
+           restaurant.member_visit_frequency(t.diner_sales, t.diner_members).collect()}
+    assert got == {("A", 1, "before"): 1, ("A", 1, "after"): 3, ("B", 1, "before"): 3,
+                   ("B", 1, "after"): 2, ("B", 2, "after"): 1}
+
+
 # ---------------------------------------------------------------- orders
 
 def test_order_counts(t):
