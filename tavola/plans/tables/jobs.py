@@ -79,6 +79,7 @@ def clean_order_lines_job(spark: SparkSession, source: str, root: str | None = N
 
 
 def clean_deliveries_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Typed dispatches (pickup time, distance, duration, reason, delivered flag), stored."""
     store = _store(spark, "clean-deliveries", DELIVERY_DB, root)
     return store.create("deliveries", dispatches(Source(spark, source).pizza_deliveries))
 
@@ -144,6 +145,7 @@ def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame)
 
 def build_delivery_report_job(spark: SparkSession, source: str,
                               root: str | None = None) -> DataFrame:
+    """One report row per delivered order (customer, courier, rating, times, trip), stored."""
     t = Source(spark, source)
     store = _store(spark, "report", DELIVERY_DB, root)
     return store.create("delivery_report",
