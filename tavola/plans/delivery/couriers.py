@@ -180,6 +180,23 @@ def rating_by_wait_band(lines: DataFrame, deliveries: DataFrame, ratings: DataFr
     return per_band.select("wait_band", "orders", "rated_orders", mean.alias("avg_rating"))
 
 
+def courier_hourly_load(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Dispatches and deliveries of each courier per day and hour of the order time, to size
+    shifts against order peaks.
+
+    Orders are rolled up from their lines first (earliest non-null order time); dispatches with no
+    courier, and orders with no lines or no order time, are left out.
+    """
+    times = order_rollup(lines).filter(F.col("order_time").isNotNull()).select(
+        "order_id", "order_time")
+    work = dispatches(deliveries).filter(F.col("runner_id").isNotNull()).select(
+        "order_id", "runner_id", "delivered")
+    joined = work.join(times, "order_id")
+    return (joined.groupBy("runner_id", F.to_date("order_time").alias("day"),
+                           F.hour("order_time").alias("hour"))
+            .agg(F.count("*").alias("dispatches"), F.count_if("delivered").alias("delivered")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def runner_signups_per_week_job(spark: SparkSession, source: str) -> DataFrame:
@@ -230,3 +247,8 @@ def cancellations_by_reason_job(spark: SparkSession, source: str) -> DataFrame:
 def rating_by_wait_band_job(spark: SparkSession, source: str) -> DataFrame:
     t = Source(spark, source)
     return rating_by_wait_band(t.pizza_lines, t.pizza_deliveries, t.runner_ratings)
+
+
+def courier_hourly_load_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return courier_hourly_load(t.pizza_lines, t.pizza_deliveries)

@@ -192,6 +192,13 @@ def test_rating_by_wait_band(t):
     assert got == {"0-15": (4, 4, 4.0), "15-30": (4, 4, 4.25)}
 
 
+def test_courier_hourly_load(t):
+    got = {(r.runner_id, r.day.day, r.hour): (r.dispatches, r.delivered) for r in
+           couriers.courier_hourly_load(t.pizza_lines, t.pizza_deliveries).collect()}
+    assert got[(2, 8, 21)] == (1, 1) and got[(3, 8, 21)] == (2, 1)
+    assert sum(d for d, _ in got.values()) == 10 and sum(n for _, n in got.values()) == 8
+
+
 def test_customer_order_frequency(t):
     got = {r.customer_id: (r.orders, r.items, r.mean_days_between)
            for r in orders.customer_order_frequency(t.pizza_lines).collect()}
