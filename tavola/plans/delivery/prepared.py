@@ -42,13 +42,14 @@ def line_price(pizza_id: Column, premium_product: int = PREMIUM_PRODUCT,
 def dispatches(deliveries: DataFrame) -> DataFrame:
     """Typed dispatch rows: order_id, runner_id, pickup_time, distance_km, duration_min,
     cancellation, delivered."""
-    return deliveries.select(
+    typed = deliveries.select(
         "order_id", "runner_id",
         pickup_time(F.col("pickup_time")).alias("pickup_time"),
         distance_km(F.col("distance")).alias("distance_km"),
         duration_min(F.col("duration")).alias("duration_min"),
-        missing_to_null(F.col("cancellation")).alias("cancellation"),
-        is_delivered(F.col("pickup_time")).alias("delivered"))
+        missing_to_null(F.col("cancellation")).alias("cancellation"))
+    # Delivered exactly when the pickup time parsed; read from the parsed column.
+    return typed.withColumn("delivered", F.col("pickup_time").isNotNull())
 
 
 def delivered_dispatches(deliveries: DataFrame) -> DataFrame:
