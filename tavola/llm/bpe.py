@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from tavola.llm.texts import WordIndex, with_column_from
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 # White space as Unicode defines it; str.split() would also cut at the four separators U+001C-001F.
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
