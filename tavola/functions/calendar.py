@@ -25,8 +25,22 @@ def whole_minutes(start: Column, end: Column) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """The calendar hour a time falls in, as a zone-less timestamp."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """The calendar hour a zone-less time falls in, whatever the session's time zone."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
+
+
+def as_instant(ts: Column) -> Column:
+    """A zone-less time as the instant at which clocks in UTC show it; event times must be instants."""
+    since = (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+    return F.timestamp_micros((since.cast("decimal(20,6)") * 1_000_000).cast("long"))
+
+
+def as_wall_time(instant: Column) -> Column:
+    """The zone-less time that clocks in UTC show at an instant; undoes :func:`as_instant`."""
+    whole, micros = F.unix_micros(instant), F.lit(1_000_000)
+    since = F.make_dt_interval(secs=(whole / micros).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def month_start(day: Column) -> Column:

@@ -1,8 +1,7 @@
 """Relational building blocks shared by the analyses."""
 
-from tavola.operators.relational import (LOOKUP_MAX_ROWS, delete_where, expand_bag, first_by,
-                                         lookup_map, number_lines, rows_at_max, sequence_moments,
-                                         top_k, trend_slope)
+from tavola.operators.relational import (delete_where, expand_bag, first_by, rows_at_max,
+                                         sequence_moments, top_k, trend_slope)
 
-__all__ = ["LOOKUP_MAX_ROWS", "delete_where", "expand_bag", "first_by", "lookup_map", "number_lines",
-           "rows_at_max", "sequence_moments", "top_k", "trend_slope"]
+__all__ = ["delete_where", "expand_bag", "first_by", "rows_at_max", "sequence_moments", "top_k",
+           "trend_slope"]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              values: Sequence[str] = ()) -> DataFrame:
     """One row per key: the smallest by ``order`` (then ``values``), as an aggregate.
@@ -39,13 +40,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 1) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def number_lines(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                 name: str = "line_no") -> DataFrame:
-    """Number the rows of each key from 1 in ``order``; equal rows take consecutive numbers."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(window).cast("int"))
-
-
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows for which ``condition`` is not true; a NULL condition keeps the row."""
     return df.filter(~F.coalesce(condition, F.lit(False)))
@@ -100,25 +94,3 @@ def trend_slope(n: Column, sum_y: Column, sum_xy: Column) -> Column:
     sum_x = nd * (nd + 1) / 2
     sum_xx = nd * (nd + 1) * (2 * nd + 1) / 6
     return (nd * sum_xy - sum_x * sum_y) / (nd * sum_xx - sum_x * sum_x)
-
-
-# Largest catalogue that is inlined into plans as a lookup map.
-LOOKUP_MAX_ROWS = 10_000
-
-
-def lookup_map(df: DataFrame, key: str, value: str, key_type: str, value_type: str,
-               max_rows: int = LOOKUP_MAX_ROWS) -> Column | None:
-    """A literal ``map<key, value>`` column built from a small table, or None when it is larger
-    than ``max_rows`` (callers then join instead).
-
-    The size is checked by reading at most ``max_rows + 1`` rows; keys are unique (the smallest
-    value wins) and NULL keys are dropped.
-    """
-    pairs = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
-             .limit(max_rows + 1).collect())
-    if len(pairs) > max_rows:
-        return None
-    if not pairs:
-        return F.create_map().cast(f"map<{key_type},{value_type}>")
-    entries = [F.lit(item) for row in pairs for item in (row[key], row[value])]
-    return F.create_map(*entries).cast(f"map<{key_type},{value_type}>")

@@ -63,7 +63,7 @@ def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFram
 
 def customer_delivery_averages(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean trip duration and distance of each customer's delivered orders, 2 places."""
-    customer_orders = lines.select("customer_id", "order_id").distinct()
+    customer_orders = lines.select("customer_id", "order_id").repartition("order_id").distinct()
     trips = delivered_dispatches(deliveries).select("order_id", "duration_min", "distance_km")
     joined = customer_orders.join(trips, "order_id")
     per_customer = joined.groupBy("customer_id").agg(

@@ -33,16 +33,10 @@ def distinct_pickups(deliveries: DataFrame) -> DataFrame:
     return done.agg(F.count_distinct("pickup_time").alias("pickups"))
 
 
-def _lines_per_order_and_product(lines: DataFrame) -> DataFrame:
-    # Pre-aggregation: identical (order, product) lines travel as one row with a count.
-    return lines.groupBy("order_id", "pizza_id").agg(F.count("*").alias("n"))
-
-
 def delivered_per_product(lines: DataFrame, deliveries: DataFrame, types: DataFrame) -> DataFrame:
     """Delivered pizzas per product: ``pizza_id, pizza_name, items``."""
-    per_order = _lines_per_order_and_product(lines).join(delivered_order_ids(deliveries),
-                                                         "order_id", "left_semi")
-    counts = per_order.groupBy("pizza_id").agg(F.sum("n").alias("items"))
+    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    counts = delivered.groupBy("pizza_id").agg(F.count("*").alias("items"))
     named = counts.join(product_names(types), "pizza_id", "left")
     return named.select("pizza_id", "pizza_name", "items")
 
@@ -63,12 +57,11 @@ def largest_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _delivered_change_kinds(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    # Lines of delivered orders as distinct (order, customer, list texts) with a count ``n``,
-    # collapsed map-side before the shuffle; the lists are parsed once per distinct kind.
-    kinds = lines.groupBy("order_id", "customer_id", "exclusions", "extras").agg(
-        F.count("*").alias("n"))
-    delivered = kinds.join(delivered_order_ids(deliveries), "order_id", "left_semi")
-    return typed_lines(delivered)
+    # Lines of delivered orders as distinct (order, customer, list texts) with a count ``n``; the
+    # grouping reuses the join's dealing by order_id, and lists are parsed once per distinct kind.
+    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    return typed_lines(delivered.groupBy("order_id", "customer_id", "exclusions", "extras").agg(
+        F.count("*").alias("n")))
 
 
 def modified_items_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -154,13 +147,15 @@ def daily_order_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def customer_order_frequency(lines: DataFrame) -> DataFrame:
     """Per delivery customer: orders, pizzas, first and last order day and the mean number of
     days between orders (over orders with a known time; NULL with fewer than two)."""
-    timed_order = F.when(F.col("order_time").isNotNull(), F.col("order_id"))
-    per_customer = lines.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count("*").alias("items"),
-        F.count_distinct(timed_order).alias("_timed_orders"),
-        F.min(F.to_date("order_time")).alias("first_order_day"),
-        F.max(F.to_date("order_time")).alias("last_order_day"))
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.count("*").alias("items"), F.min("order_time").alias("first"), F.max("order_time").alias("last"))
+    timed_order = F.when(F.col("first").isNotNull(), F.col("order_id"))
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("items").alias("items"),
+        F.count(timed_order).alias("_timed_orders"),
+        F.min(F.to_date("first")).alias("first_order_day"),
+        F.max(F.to_date("last")).alias("last_order_day"))
     span = F.datediff("last_order_day", "first_order_day").cast("decimal(20,0)")
     gaps = F.when(F.col("_timed_orders") >= 2, F.col("_timed_orders") - 1)
     return per_customer.select("customer_id", "orders", "items", "first_order_day",

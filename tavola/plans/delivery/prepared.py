@@ -78,12 +78,12 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Typed lines with ``line_no`` 1.. per order, ordered by the raw fields, NULLs last.
 
     Identical lines take consecutive numbers; since they are identical, which copy takes which
-    number cannot change any result. Copies are first collapsed into one row with a count (a
-    map-side partial aggregate), so a large group of copies never reaches one task as raw rows;
-    id lists are parsed once per distinct line; the distinct lines of each order are numbered by
-    a window over ``order_id``; and copies are expanded back in chunks of at most ``COPY_CHUNK``.
+    number cannot change any result. Lines are dealt by ``order_id`` once; collapsing copies into one
+    row with a count, and the window that numbers the distinct lines of each order, both reuse that.
+    Id lists are parsed once per distinct line, and copies are expanded back in chunks of at most
+    ``COPY_CHUNK``.
     """
-    kinds = typed_lines(lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies")))
+    kinds = typed_lines(lines.repartition("order_id").groupBy(*lines.columns).agg(F.count("*").alias("_copies")))
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
     before = Window.partitionBy("order_id").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)

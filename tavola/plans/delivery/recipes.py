@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import id_array, week_from_jan1
-from tavola.operators import lookup_map, top_k
+from tavola.operators import top_k
 from tavola.plans.delivery.prepared import delivered_order_ids, numbered_lines, product_names
 from tavola.sources import Source
 
@@ -109,27 +109,18 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per line
 
-def topping_names(toppings: DataFrame) -> Column | None:
-    """``map<topping_id, topping_name>`` inlined into the plan, or None for a large catalogue."""
-    return lookup_map(toppings, "topping_id", "topping_name", "int", "string")
+# Lines that name no ingredient are spread over this many join keys, so they never meet in one task.
+IDLE_KEYS = 1024
 
 
 def named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
     """Numbered lines with ``exclusion_names`` and ``extra_names`` ('' when none).
 
-    With a small toppings catalogue the names are looked up inside each row from an inlined map:
-    no explode, join or regrouping. A large catalogue is joined instead: ids are exploded with
-    their place in the list, named by the join and gathered back per line; the lines arrive
-    hash-partitioned by ``order_id`` (from numbering), which the regrouping reuses.
+    Ids are exploded with their place in the list, named by a join and gathered back per line; the
+    lines arrive hash-partitioned by ``order_id`` (from numbering). Lines without ids get negative
+    keys, which no ingredient has.
     """
     keys = [c for c in numbered.columns if c not in ("exclusion_ids", "extra_ids")]
-    names = topping_names(toppings)
-    if names is not None:
-        def joined(ids: Column) -> Column:
-            found = F.transform(ids, lambda i: F.try_element_at(names, i))
-            return F.array_join(F.filter(found, lambda n: n.isNotNull()), ", ")
-        return numbered.select(*keys, joined(F.col("exclusion_ids")).alias("exclusion_names"),
-                               joined(F.col("extra_ids")).alias("extra_names"))
     tagged = F.concat(
         F.transform(F.col("exclusion_ids"), lambda i, p: F.struct(F.lit(0).alias("kind"),
                                                                   p.alias("pos"),
@@ -139,7 +130,9 @@ def named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
                                                               i.alias("ingredient_id"))))
     exploded = numbered.select(*keys, F.explode_outer(tagged).alias("_id")).select(
         *keys, "_id.*")
-    named = exploded.join(ingredient_names(toppings), "ingredient_id", "left")
+    idle = -1 - F.pmod(F.xxhash64("order_id", "line_no"), F.lit(IDLE_KEYS)).cast("int")
+    keyed = exploded.withColumn("ingredient_id", F.coalesce("ingredient_id", idle))
+    named = keyed.join(ingredient_names(toppings), "ingredient_id", "left")
 
     def gathered(kind: int) -> Column:
         picked = F.when((F.col("kind") == kind) & F.col("ingredient_name").isNotNull(),
@@ -218,9 +211,9 @@ def _delivered_line_kinds(lines: DataFrame,
                           deliveries: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     # Lines of delivered orders collapsed to distinct (keys, product, list texts) with counts.
     kinds = ("pizza_id", "exclusions", "extras")
-    per_order = lines.groupBy("order_id", *kinds).agg(F.count("*").alias("n"))
-    delivered = per_order.join(delivered_order_ids(deliveries), "order_id", "left_semi")
-    return delivered, kinds
+    # The join deals the lines by order_id, which the grouping reuses.
+    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    return delivered.groupBy("order_id", *kinds).agg(F.count("*").alias("n")), kinds
 
 
 def _usage(kinds_with_counts: DataFrame, recipes: DataFrame, toppings: DataFrame,

@@ -126,8 +126,7 @@ def last_purchases_before_joining(sales: DataFrame, menu: DataFrame,
     """Every sale of each member's last visit before joining, identical rows repeated (a bag)."""
     before = member_daily_sales(sales, menu, members).filter(
         F.col("order_date") < F.col("join_date"))
-    last_day = before.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    rows = before.join(last_day, ["customer_id", "order_date"])
+    rows = rows_at_max(before, ["customer_id"], "order_date")
     return expand_bag(rows.select("customer_id", "order_date", "product_id", "product_name", "n"),
                       "n")
 

@@ -1,13 +1,14 @@
 """Table jobs: load raw tables into typed tables, clean them, and maintain stored tables.
 
-Each job writes through a :class:`~tavola.sources.TableStore` rooted in a folder of its own below
-the session's shared folder (``spark.checkpoint.dir`` on a cluster), and returns the stored table
+Each job writes through a :class:`~tavola.sources.TableStore` that all jobs on one data folder share,
+below the session's shared folder (``spark.checkpoint.dir`` on a cluster), and returns the stored table
 read back, so what a caller sees is what later jobs will read. Writes never delete: replacing a
 table publishes a new version and re-points the catalog entry.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,20 +17,26 @@ from pyspark.sql import functions as F
 
 from tavola.functions import ratio, rounded, slot_digits
 from tavola.operators import delete_where
-from tavola.plans.delivery.prepared import delivered_dispatches, dispatches, numbered_lines
+from tavola.plans.delivery.prepared import (delivered_dispatches, dispatches, numbered_lines,
+                                             product_names)
 from tavola.plans.delivery.recipes import (LINE_KEYS, carried_ingredients, named_lists,
                                            recipe_ingredients)
-from tavola.session import run_folder
+from tavola.session import shared_root
 from tavola.sources import DELIVERY_TABLES, RESTAURANT_TABLES, Source, TableStore, read_table
 
 RESTAURANT_DB = "restaurant"
 DELIVERY_DB = "delivery"
 
 
-def _store(spark: SparkSession, job: str, database: str, root: str | None) -> TableStore:
-    # A fresh folder and catalog database per run: a job never reads another run's tables.
-    folder = run_folder(spark, job, root)
-    return TableStore(spark, folder, f"{database}_{folder.rsplit('-', 1)[-1]}")
+def table_store(spark: SparkSession, source: str, database: str, root: str | None = None) -> TableStore:
+    """The lasting store for what jobs make from the data folder ``source``.
+
+    Every job on that folder gets the same place and the same catalog database, so a rerun replaces or
+    merges into the tables of the run before, and later jobs read them by name. Other data folders
+    have stores of their own. ``root`` defaults to the session's shared folder.
+    """
+    name = f"{database}_{zlib.crc32(source.rstrip('/').encode()):08x}"
+    return TableStore(spark, f"{(root or shared_root(spark)).rstrip('/')}/tables/{name}", name)
 
 
 def row_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
@@ -51,14 +58,14 @@ def load_tables(spark: SparkSession, source: str, store: TableStore,
 
 def load_diner_tables_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Load the restaurant tables into typed stored tables; report rows written per table."""
-    store = _store(spark, "load-diner", RESTAURANT_DB, root)
+    store = table_store(spark, source, RESTAURANT_DB, root)
     return load_tables(spark, source, store, list(RESTAURANT_TABLES))
 
 
 def load_delivery_tables_job(spark: SparkSession, source: str,
                              root: str | None = None) -> DataFrame:
     """Load the seven delivery tables (dirty text kept as text); report rows written."""
-    store = _store(spark, "load-delivery", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return load_tables(spark, source, store, list(DELIVERY_TABLES))
 
 
@@ -74,13 +81,13 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def clean_order_lines_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    store = _store(spark, "clean-lines", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return store.create("order_lines", clean_order_lines(Source(spark, source).pizza_lines))
 
 
 def clean_deliveries_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Typed dispatches (pickup time, distance, duration, reason, delivered flag), stored."""
-    store = _store(spark, "clean-deliveries", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return store.create("deliveries", dispatches(Source(spark, source).pizza_deliveries))
 
 
@@ -107,7 +114,7 @@ def build_delivery_ratings(store: TableStore, ratings: DataFrame) -> DataFrame:
 
 def build_delivery_ratings_job(spark: SparkSession, source: str,
                                root: str | None = None) -> DataFrame:
-    store = _store(spark, "ratings", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return build_delivery_ratings(store, Source(spark, source).runner_ratings)
 
 
@@ -118,7 +125,7 @@ def delete_invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 def delete_invalid_ratings_job(spark: SparkSession, source: str,
                                root: str | None = None) -> DataFrame:
-    store = _store(spark, "delete-ratings", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return store.create("ratings_kept",
                         delete_invalid_ratings(Source(spark, source).runner_ratings))
 
@@ -147,7 +154,7 @@ def build_delivery_report_job(spark: SparkSession, source: str,
                               root: str | None = None) -> DataFrame:
     """One report row per delivered order (customer, courier, rating, times, trip), stored."""
     t = Source(spark, source)
-    store = _store(spark, "report", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return store.create("delivery_report",
                         delivery_report(t.pizza_lines, t.pizza_deliveries, t.runner_ratings))
 
@@ -155,11 +162,12 @@ def build_delivery_report_job(spark: SparkSession, source: str,
 # ---------------------------------------------------------------- staged ingredient job
 
 def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFrame,
-                            toppings: DataFrame) -> DataFrame:
-    """Store recipe ingredients, resolved lines and per-line quantities; each stage is read back
-    from the store by the next one. Returns the stored quantity table."""
+                            toppings: DataFrame, types: DataFrame) -> DataFrame:
+    """Store recipe ingredients, resolved lines (with product names) and per-line quantities; each
+    stage is read back from the store by the next one. Returns the stored quantity table."""
     store.create("recipe_ingredients", recipe_ingredients(recipes, toppings))
-    resolved = named_lists(numbered_lines(lines), toppings)
+    resolved = (named_lists(numbered_lines(lines), toppings).join(product_names(types), "pizza_id", "left")
+                .withColumnRenamed("pizza_name", "product_name"))
     stored_lines = store.create("resolved_lines", resolved)
     copies = carried_ingredients(stored_lines, recipes, toppings, LINE_KEYS)
     quantities = (copies.groupBy(*LINE_KEYS, "ingredient_id", "ingredient_name")
@@ -171,8 +179,9 @@ def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFr
 def stage_ingredient_tables_job(spark: SparkSession, source: str,
                                 root: str | None = None) -> DataFrame:
     t = Source(spark, source)
-    store = _store(spark, "ingredients", DELIVERY_DB, root)
-    return stage_ingredient_tables(store, t.pizza_lines, t.pizza_recipes, t.pizza_toppings)
+    store = table_store(spark, source, DELIVERY_DB, root)
+    return stage_ingredient_tables(store, t.pizza_lines, t.pizza_recipes, t.pizza_toppings,
+                                   t.pizza_types)
 
 
 # ---------------------------------------------------------------- catalogue changes
@@ -208,7 +217,7 @@ NEW_PRODUCT_INGREDIENTS = tuple(range(1, 13))
 def add_product_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Copy the catalogue into the store, add the new product, and list every recipe's
     ingredients afterwards."""
-    store = _store(spark, "add-product", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     for name in ("pizza_types", "pizza_recipes", "pizza_toppings"):
         store.create(name, read_table(spark, source, name))
     add_product(store, NEW_PRODUCT_ID, NEW_PRODUCT_NAME, NEW_PRODUCT_INGREDIENTS)
@@ -236,7 +245,7 @@ def upsert_members(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def upsert_members_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    store = _store(spark, "members", RESTAURANT_DB, root)
+    store = table_store(spark, source, RESTAURANT_DB, root)
     return upsert_members(store, Source(spark, source).diner_members)
 
 
@@ -252,7 +261,7 @@ def split_change_slots(lines: DataFrame) -> DataFrame:
 
 
 def split_change_slots_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    store = _store(spark, "change-slots", DELIVERY_DB, root)
+    store = table_store(spark, source, DELIVERY_DB, root)
     return store.create("line_change_slots", split_change_slots(Source(spark, source).pizza_lines))
 
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tavola.functions import hour_start, is_delivered, percent, pickup_time, whole_minutes
+from tavola.functions import (as_instant, as_wall_time, hour_start, is_delivered, percent, pickup_time,
+                              whole_minutes)
 from tavola.plans.delivery.prepared import typed_lines
 from tavola.plans.delivery.recipes import carried_ingredients
 from tavola.plans.restaurant.queries import BONUS_PRODUCT, MULTIPLIER, RATE, points_earned
@@ -128,12 +129,12 @@ def late_lines_dropped(spark: SparkSession, landing: str, table: str, checkpoint
     are not written. The output therefore depends on arrival order, by design.
     """
     lines = landing_stream(spark, landing, "pizza_lines", files_per_batch)
-    # Event time must be a zoned timestamp; the wall-clock value is kept.
+    # An event time must be an instant; read as UTC, each wall-clock value keeps its hour.
     timed = (lines.filter(F.col("order_time").isNotNull())
-             .withColumn("event_time", F.col("order_time").cast("timestamp"))
+             .withColumn("event_time", as_instant(F.col("order_time")))
              .withWatermark("event_time", watermark))
     windows = timed.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("items"))
-    closed = windows.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
+    closed = windows.select(as_wall_time(F.col("window.start")).alias("hour_start"),
                             "items")
     return append_table(closed, table, checkpoint, trigger)
 

@@ -1,6 +1,7 @@
 """Small hand-checkable tables: a restaurant with 15 sales and a delivery service with 14 pizzas.
 
-All rows are made up for the tests; customers, couriers and orders are invented.
+The rows are the seed rows of a public SQL case study on a diner and a pizza service; the people and
+orders in them are fictitious.
 
 The rows are written out in the shapes of the raw tables, dirty values included (id lists such as
 '2, 6', 'null' for missing text, distances with and without units), so the expected answers in the
