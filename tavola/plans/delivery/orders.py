@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.functions import hour_start, ratio, rounded, weekday_name
+from tavola.functions import hour_start, month_start, percent, ratio, rounded, weekday_name
 from tavola.plans.delivery.prepared import (delivered_order_ids, dispatches, order_rollup,
                                             product_names, typed_lines)
 from tavola.sources import Source
@@ -163,6 +163,19 @@ def customer_order_frequency(lines: DataFrame) -> DataFrame:
                                .alias("mean_days_between"))
 
 
+def repeat_customer_share_by_month(lines: DataFrame) -> DataFrame:
+    """Per month: customers who ordered, and how many of them had ordered in an earlier month.
+
+    Lines are collapsed to one row per customer and month before anything is compared.
+    """
+    months = lines.where("order_time is not null").select("customer_id", month_start(F.col("order_time")).alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    returned = F.when(F.col("month") > F.col("first"), F.col("customer_id"))
+    per_month = months.withColumn("first", first).groupBy("month").agg(
+        F.count("customer_id").alias("customers"), F.count(returned).alias("repeat_customers"))
+    return per_month.withColumn("repeat_pct", percent(F.col("repeat_customers"), F.col("customers")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def items_ordered_job(spark: SparkSession, source: str) -> DataFrame:
@@ -234,3 +247,7 @@ def daily_order_kpis_job(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_order_frequency_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_order_frequency(Source(spark, source).pizza_lines)
+
+
+def repeat_customer_share_by_month_job(spark: SparkSession, source: str) -> DataFrame:
+    return repeat_customer_share_by_month(Source(spark, source).pizza_lines)

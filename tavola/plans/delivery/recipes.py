@@ -3,9 +3,9 @@
 A line's quantity of an ingredient is its count in the product's recipe ids plus the line's extra
 ids, set to 0 when the line's exclusions name it; only ids known to the toppings table count and a
 product without a recipe contributes its extras only. Per-line quantities explode each line's
-carried ids and count them per (line, ingredient); names of a line's listed ids are looked up
-inside the row from a map of the (size-checked) toppings catalogue. Neither needs a shuffle beyond
-the one that numbers the lines.
+carried ids and count them per (line, ingredient); names of a line's listed ids come from a join with
+the toppings catalogue. While Spark can broadcast that, neither needs a shuffle beyond the one that
+numbers the lines.
 
 Totals over many lines (usage, demand, top requests) first collapse lines to their distinct
 (product, exclusions, extras) texts with a count - a map-side partial aggregate - and only then
@@ -23,7 +23,6 @@ from tavola.plans.delivery.prepared import delivered_order_ids, numbered_lines,
 from tavola.sources import Source
 
 
-
 def _no_ids() -> Column:
     return F.array().cast("array<int>")
 

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.functions import month_start
+from tavola.functions import month_start, percent
 from tavola.operators import expand_bag, first_by, rows_at_max, top_k
 from tavola.sources import Source
 
@@ -32,6 +32,7 @@ RATE = 10            # points per unit spent
 BONUS_PRODUCT = 1    # dish that earns the multiplier
 MULTIPLIER = 2
 PROMOTION_DAYS = 7   # first days of membership in which every dish earns double
+WALK_IN = "GUEST"    # customer of till sales without a card
 PROMOTION_THROUGH = dt.date(2025, 1, 31)
 
 
@@ -244,6 +245,22 @@ def member_visit_frequency(sales: DataFrame, members: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("visit_days")))
 
 
+def visit_cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each first-visit month still buy in each month after it.
+
+    Till sales without a card are left out. Sales are collapsed to one row per customer and month first.
+    """
+    carded = sales.where((F.col("customer_id") != WALK_IN) & F.col("order_date").isNotNull())
+    months = carded.select("customer_id", month_start(F.col("order_date")).alias("month")).distinct()
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    after = F.months_between("month", "cohort_month").cast("int").alias("months_after")
+    active = cohorts.groupBy("cohort_month", after).agg(F.count("*").alias("customers"))
+    # everyone is active in the first month, so that row holds the size of the cohort
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_after", size.alias("cohort_size"), "customers",
+                         percent(F.col("customers"), size).alias("retained_pct"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def customer_spend_job(spark: SparkSession, source: str) -> DataFrame:
@@ -322,3 +339,7 @@ def menu_sales_by_month_job(spark: SparkSession, source: str) -> DataFrame:
 def member_visit_frequency_job(spark: SparkSession, source: str) -> DataFrame:
     t = Source(spark, source)
     return member_visit_frequency(t.diner_sales, t.diner_members)
+
+
+def visit_cohort_retention_job(spark: SparkSession, source: str) -> DataFrame:
+    return visit_cohort_retention(Source(spark, source).diner_sales)

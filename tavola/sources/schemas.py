@@ -37,6 +37,9 @@ PIZZA_TYPES = _schema(("pizza_id", T.IntegerType()), ("pizza_name", T.StringType
 PIZZA_RECIPES = _schema(("pizza_id", T.IntegerType()), ("toppings", T.StringType()))
 PIZZA_TOPPINGS = _schema(("topping_id", T.IntegerType()), ("topping_name", T.StringType()))
 
+# What a portion costs, in hundredths of the unit of pizza prices.
+TOPPING_COSTS = _schema(("topping_id", T.LongType()), ("unit_cost", T.IntegerType()))
+
 RESTAURANT_TABLES = {
     "diner_sales": DINER_SALES,
     "diner_menu": DINER_MENU,
@@ -53,9 +56,9 @@ DELIVERY_TABLES = {
     "pizza_toppings": PIZZA_TOPPINGS,
 }
 
-ALL_TABLES = {**RESTAURANT_TABLES, **DELIVERY_TABLES}
+ALL_TABLES = {**RESTAURANT_TABLES, **DELIVERY_TABLES, "topping_costs": TOPPING_COSTS}
 
 # Catalogue tables: a handful of rows that do not grow with the business. Spark broadcasts joins
 # to them when their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
 # execution re-checks with the real size at run time); above it, joins shuffle.
-CATALOGUE_TABLES = ("diner_menu", "pizza_types", "pizza_recipes", "pizza_toppings")
+CATALOGUE_TABLES = ("diner_menu", "pizza_types", "pizza_recipes", "pizza_toppings", "topping_costs")
