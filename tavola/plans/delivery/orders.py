@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,6 +165,29 @@ def customer_order_frequency(lines: DataFrame) -> DataFrame:
                                .alias("mean_days_between"))
 
 
+FORECAST_FROM = dt.date(2025, 12, 4)
+FORECAST_DAYS = 28
+
+
+def forecast_pizza_demand(lines: DataFrame, types: DataFrame, first_day: dt.date = FORECAST_FROM, days: int = FORECAST_DAYS,
+                          weeks: int = 8) -> DataFrame:
+    """Expected and actual pizzas of each product on each of ``days`` days from ``first_day``.
+
+    The forecast is the product's mean on the same weekday over the ``weeks`` weeks before ``first_day``; a
+    day without a line counts as 0. Nothing from ``first_day`` on enters it.
+    """
+    day = F.to_date("order_time").alias("day")
+    start, since, until = F.lit(first_day), first_day - dt.timedelta(weeks=weeks), first_day + dt.timedelta(days=days)
+    recent = lines.where((F.col("order_time") >= F.lit(since).cast("timestamp_ntz")) & (F.col("order_time") < F.lit(until).cast("timestamp_ntz")))
+    daily = recent.groupBy("pizza_id", day).agg(F.count("*").alias("actual"))
+    weekday = F.pmod(F.datediff("day", start), F.lit(7)).alias("weekday")
+    usual = daily.where(F.col("day") < start).groupBy("pizza_id", weekday).agg((F.sum("actual") / weeks).alias("forecast"))
+    calendar = types.select("pizza_id", F.explode(F.sequence(start, F.lit(until - dt.timedelta(days=1)))).alias("day"))
+    expected = calendar.select("*", weekday).join(usual, ["pizza_id", "weekday"], "left")
+    return expected.join(daily, ["pizza_id", "day"], "left").select(
+        "pizza_id", "day", F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"), F.coalesce("forecast", F.lit(0.0)).alias("forecast"))
+
+
 def repeat_customer_share_by_month(lines: DataFrame) -> DataFrame:
     """Per month: customers who ordered, and how many of them had ordered in an earlier month.
 
@@ -251,3 +276,8 @@ def customer_order_frequency_job(spark: SparkSession, source: str) -> DataFrame:
 
 def repeat_customer_share_by_month_job(spark: SparkSession, source: str) -> DataFrame:
     return repeat_customer_share_by_month(Source(spark, source).pizza_lines)
+
+
+def forecast_pizza_demand_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return forecast_pizza_demand(t.pizza_lines, t.pizza_types)

@@ -14,7 +14,7 @@ parse and explode, so the parsing work grows with the variety of orders, not the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import id_array, week_from_jan1
@@ -206,13 +206,8 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
 
 # ---------------------------------------------------------------- totals
 
-def _delivered_line_kinds(lines: DataFrame,
-                          deliveries: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
-    # Lines of delivered orders collapsed to distinct (keys, product, list texts) with counts.
-    kinds = ("pizza_id", "exclusions", "extras")
-    # The join deals the lines by order_id, which the grouping reuses.
-    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
-    return delivered.groupBy("order_id", *kinds).agg(F.count("*").alias("n")), kinds
+# What decides the ingredients of a line.
+LINE_KINDS = ("pizza_id", "exclusions", "extras")
 
 
 def _usage(kinds_with_counts: DataFrame, recipes: DataFrame, toppings: DataFrame,
@@ -226,8 +221,8 @@ def _usage(kinds_with_counts: DataFrame, recipes: DataFrame, toppings: DataFrame
 def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Total quantity of each ingredient in delivered pizzas, largest first."""
-    delivered, kinds = _delivered_line_kinds(lines, deliveries)
-    collapsed = delivered.groupBy(*kinds).agg(F.sum("n").alias("n"))
+    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    collapsed = delivered.groupBy(*LINE_KINDS).agg(F.count("*").alias("n"))
     usage = _usage(collapsed, recipes, toppings, [])
     return usage.filter(F.col("quantity") > 0).orderBy(F.col("quantity").desc(),
                                                        F.col("ingredient_id").asc())
@@ -237,13 +232,12 @@ def weekly_ingredient_demand(lines: DataFrame, deliveries: DataFrame, recipes: D
                              toppings: DataFrame) -> DataFrame:
     """Quantity of each ingredient used by delivered pizzas per (year, week from 1 January),
     the week being that of the order's earliest order time."""
-    delivered, kinds = _delivered_line_kinds(lines, deliveries)
-    first_time = (lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-                  .filter(F.col("order_time").isNotNull()))
-    weeks = first_time.select("order_id", F.year("order_time").alias("year"),
-                              week_from_jan1(F.col("order_time")).alias("week_no"))
-    dated = delivered.join(weeks, "order_id")
-    collapsed = dated.groupBy("year", "week_no", *kinds).agg(F.sum("n").alias("n"))
+    # The join deals the lines by order_id, which the window reuses.
+    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    first_time = F.min("order_time").over(Window.partitionBy("order_id"))
+    dated = delivered.select(*LINE_KINDS, first_time.alias("first_time")).where(F.col("first_time").isNotNull())
+    collapsed = dated.groupBy(F.year("first_time").alias("year"), week_from_jan1(F.col("first_time")).alias("week_no"),
+                              *LINE_KINDS).agg(F.count("*").alias("n"))
     usage = _usage(collapsed, recipes, toppings, ["year", "week_no"])
     return usage.filter(F.col("quantity") > 0).select("year", "week_no", "ingredient_id",
                                                       "ingredient_name", "quantity")

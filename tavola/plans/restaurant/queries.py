@@ -261,6 +261,63 @@ def visit_cohort_retention(sales: DataFrame) -> DataFrame:
                          percent(F.col("customers"), size).alias("retained_pct"))
 
 
+def customer_value_scores(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of each customer, each scored 1 to 5 against all others.
+
+    A score is ``5 - floor(5 * k / n)``, with ``k`` of ``n`` customers strictly better. It drops by one
+    at each fifth of the customers, so customers are compared with the values at those four places, not
+    with each other. The places are found on counts per distinct value, never by sorting all customers.
+    """
+    carded = sales.where((F.col("customer_id") != WALK_IN) & F.col("order_date").isNotNull())
+    customers = carded.join(menu.select("product_id", "price"), "product_id", "left").groupBy("customer_id").agg(
+        F.unix_date(F.max("order_date")).cast("bigint").alias("last_day"),
+        F.count_distinct("order_date").alias("visit_days"),
+        F.coalesce(F.sum(F.col("price").cast("bigint")), F.lit(0)).cast("bigint").alias("total_spent"))
+    measures = ["last_day", "visit_days", "total_spent"]
+    values = customers.unpivot([], measures, "measure", "value").groupBy("measure", "value").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("measure")
+    ranked = values.select("measure", "value", F.sum("n").over(whole.orderBy(F.col("value").desc())).alias("reached"),
+                           F.sum("n").over(whole).alias("of"))
+
+    def place(measure: str, fifth: int) -> F.Column:
+        return F.max(F.when((F.col("measure") == measure) & (F.col("reached") * 5 >= F.col("of") * fifth), F.col("value")))
+
+    places = ranked.agg(F.struct(
+        F.max(F.when(F.col("measure") == "last_day", F.col("value"))).alias("latest"),
+        *[F.array(*[place(measure, fifth) for fifth in range(1, 5)]).alias(measure) for measure in measures]).alias("places"))
+    scored = customers.withColumn("places", places.scalar())
+
+    def score(measure: str) -> F.Column:
+        return F.lit(5) - F.size(F.filter(F.col("places")[measure], lambda value: value > F.col(measure)))
+
+    return scored.select("customer_id", (F.col("places.latest") - F.col("last_day")).cast("int").alias("recency_days"), "visit_days", "total_spent",
+                         score("last_day").alias("recency_score"), score("visit_days").alias("frequency_score"),
+                         score("total_spent").alias("spend_score"))
+
+
+def dish_pairs(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of dishes bought on one visit, with how much more often than chance (``lift``).
+
+    Visits with the same dishes are counted together before pairs are formed, and a visit holds each dish
+    of the menu once at most, so the pairs grow with the menu and not with the sales.
+    """
+    carded = sales.where((F.col("customer_id") != WALK_IN) & F.col("order_date").isNotNull())
+    visits = (carded.join(menu.select("product_id"), "product_id", "left_semi").groupBy("customer_id", "order_date")
+              .agg(F.sort_array(F.collect_set("product_id")).alias("dishes")))
+    baskets = visits.groupBy("dishes").agg(F.count("*").alias("visits"))
+    firsts = baskets.select("visits", "dishes", F.explode("dishes").alias("product_a"))
+    both = firsts.select("visits", "product_a", F.explode(F.filter("dishes", lambda dish: dish >= F.col("product_a"))).alias("product_b"))
+    together = both.groupBy("product_a", "product_b").agg(F.sum("visits").alias("visits_together"))
+    # a dish paired with itself counts the visits that have it
+    single = together.where("product_a = product_b").join(menu.select(F.col("product_id").alias("product_a"), "product_name"), "product_a")
+    a = single.select("product_a", F.col("product_name").alias("name_a"), F.col("visits_together").alias("visits_a"))
+    b = single.select("product_b", F.col("product_name").alias("name_b"), F.col("visits_together").alias("visits_b"))
+    pairs = together.where("product_a < product_b").join(a, "product_a").join(b, "product_b")
+    total = baskets.agg(F.sum("visits").cast("double")).scalar()
+    return pairs.select("product_a", "product_b", "name_a", "name_b", "visits_together", "visits_a", "visits_b",
+                        (F.col("visits_together") * total / (F.col("visits_a") * F.col("visits_b"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def customer_spend_job(spark: SparkSession, source: str) -> DataFrame:
@@ -343,3 +400,13 @@ def member_visit_frequency_job(spark: SparkSession, source: str) -> DataFrame:
 
 def visit_cohort_retention_job(spark: SparkSession, source: str) -> DataFrame:
     return visit_cohort_retention(Source(spark, source).diner_sales)
+
+
+def customer_value_scores_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return customer_value_scores(t.diner_sales, t.diner_menu)
+
+
+def dish_pairs_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Source(spark, source)
+    return dish_pairs(t.diner_sales, t.diner_menu)

@@ -162,7 +162,8 @@ def build_delivery_report_job(spark: SparkSession, source: str,
 # ---------------------------------------------------------------- staged ingredient job
 
 def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFrame,
-                            toppings: DataFrame, types: DataFrame) -> DataFrame:
+                            toppings: DataFrame, types: DataFrame,
+                            quantities_table: str = "line_quantities") -> DataFrame:
     """Store recipe ingredients, resolved lines (with product names) and per-line quantities; each
     stage is read back from the store by the next one. Returns the stored quantity table."""
     store.create("recipe_ingredients", recipe_ingredients(recipes, toppings))
@@ -173,7 +174,7 @@ def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFr
     quantities = (copies.groupBy(*LINE_KEYS, "ingredient_id", "ingredient_name")
                   .agg(F.count("*").alias("quantity"))
                   .select("order_id", "line_no", "ingredient_id", "ingredient_name", "quantity"))
-    return store.create("line_quantities", quantities)
+    return store.create(quantities_table, quantities)
 
 
 def stage_ingredient_tables_job(spark: SparkSession, source: str,
@@ -184,6 +185,32 @@ def stage_ingredient_tables_job(spark: SparkSession, source: str,
                                    t.pizza_types)
 
 
+# ---------------------------------------------------------------- full rebuild
+
+REBUILT_TABLES = ("recipe_ingredients", "resolved_lines", "line_ingredients", "delivery_ratings", "delivery_report")
+
+
+def rebuild_delivery_tables(store: TableStore, lines: DataFrame, deliveries: DataFrame, ratings: DataFrame,
+                            types: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Replace all stored delivery tables, then read each by name: ``table_name, rows, orders``."""
+    stage_ingredient_tables(store, lines, recipes, toppings, types, quantities_table="line_ingredients")
+    store.replace("delivery_ratings", delivery_ratings(ratings)[0])
+    store.replace("delivery_report", delivery_report(lines, deliveries, ratings))
+
+    def held(name: str) -> DataFrame:
+        table = store.read(name)
+        orders = F.count_distinct("order_id") if "order_id" in table.columns else F.lit(None).cast("bigint")
+        return table.agg(F.count("*").alias("rows"), orders.alias("orders")).select(F.lit(name).alias("table_name"), "rows", "orders")
+
+    return reduce(DataFrame.unionByName, map(held, REBUILT_TABLES))
+
+
+def rebuild_delivery_tables_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    t = Source(spark, source)
+    return rebuild_delivery_tables(table_store(spark, source, DELIVERY_DB, root), t.pizza_lines, t.pizza_deliveries,
+                                   t.runner_ratings, t.pizza_types, t.pizza_recipes, t.pizza_toppings)
+
+
 # ---------------------------------------------------------------- catalogue changes
 
 class ProductIdInUse(ValueError):

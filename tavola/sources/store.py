@@ -1,7 +1,8 @@
 """Writing job results as tables.
 
-A :class:`TableStore` keeps the tables of one job run under a root folder and registers each as
-an external Parquet table in Spark's catalog, so later jobs read them by name.
+A :class:`TableStore` keeps tables under a root folder and registers each as an external Parquet table
+in Spark's catalog, so later jobs read them by name. It also logs where each version lies, so a session
+with an empty catalog finds the tables of earlier sessions again.
 
 Every write goes to a new folder. Replacing a table writes the new rows to a fresh folder and then
 points the catalog entry at it; nothing is deleted, so a reader of the old version is never cut
@@ -11,19 +12,30 @@ to the storage's retention policy.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableStore:
-    """Tables of one run under ``root``, registered in catalog database ``database``."""
+    """Tables under ``root``, registered in catalog database ``database``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+        self.versions = f"{self.root}/table-versions"
+        self._log_version("", "").limit(0).write.mode("ignore").parquet(self.versions)
+        latest = spark.read.parquet(self.versions).groupBy("name").agg(F.max_by("location", "written").alias("location"))
+        for name, location in latest.collect():
+            if not self.exists(name):
+                self._register(name, location)
+
+    def _log_version(self, name: str, location: str) -> DataFrame:
+        return self.spark.range(1).select(F.lit(name).alias("name"), F.lit(location).alias("location"), F.lit(time.time_ns()).alias("written"))
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -53,6 +65,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
+        self._log_version(name, location).write.mode("append").parquet(self.versions)
         self._register(name, location)
         return self.read(name)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.functions import as_instant, as_wall_time, hour_start
-from tavola.plans.delivery import recipes
+from tavola.plans.delivery import orders, recipes
 from tavola.plans.tables import jobs
 from tavola.session import shared_root
 from tavola.sources import Source
@@ -40,6 +40,29 @@ def test_stages_are_read_by_name(spark, tmp_path):
     assert store.read("recipe_ingredients").count() == recipes.recipe_ingredients(t.pizza_recipes, t.pizza_toppings).count()
 
 
+def test_a_later_session_reads_rebuilt_tables_by_name(spark, tmp_path):
+    first = sorted(map(str, jobs.rebuild_delivery_tables_job(spark, FOLDER, str(tmp_path)).collect()))
+    assert sorted(map(str, jobs.rebuild_delivery_tables_job(spark, FOLDER, str(tmp_path)).collect())) == first
+    store = jobs.table_store(spark, FOLDER, jobs.DELIVERY_DB, str(tmp_path))
+    held = {name: store.read(name).count() for name in jobs.REBUILT_TABLES}
+    for name in jobs.REBUILT_TABLES:  # as in a session whose catalog is empty
+        spark.sql(f"DROP TABLE {store.qualified(name)}")
+    later = jobs.table_store(spark, FOLDER, jobs.DELIVERY_DB, str(tmp_path))
+    assert {name: later.read(name).count() for name in jobs.REBUILT_TABLES} == held
+
+
+def test_demand_forecast_beats_the_day_four_weeks_before(spark):
+    t = Source(spark, FOLDER)
+    forecast = orders.forecast_pizza_demand(t.pizza_lines, t.pizza_types)
+    daily = t.pizza_lines.groupBy("pizza_id", F.date_add(F.to_date("order_time"), 28).alias("day")).agg(F.count("*").alias("earlier"))
+    errors = forecast.join(daily, ["pizza_id", "day"], "left").agg(
+        F.sum((F.col("forecast") - F.col("actual")) ** 2), F.sum((F.coalesce("earlier", F.lit(0)) - F.col("actual")) ** 2)).first()
+    assert errors[0] < errors[1]
+    earlier = t.pizza_lines.where("order_time < timestamp_ntz'2025-12-04 00:00:00'")
+    alone = orders.forecast_pizza_demand(earlier, t.pizza_types).select("pizza_id", "day", "forecast")
+    assert alone.exceptAll(forecast.select(alone.columns)).count() == 0
+
+
 def test_loaded_tables_equal_the_raw_ones(spark, tmp_path):
     jobs.load_diner_tables_job(spark, FOLDER, str(tmp_path))
     jobs.load_delivery_tables_job(spark, FOLDER, str(tmp_path))
