@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tavola.llm.texts import WordIndex, with_column_from
 
@@ -196,13 +196,29 @@ def with_token_ids(docs: DataFrame, vocabulary: WordVocabulary, text_column: str
     return with_column_from(docs, text_column, into, BinaryType(), start, keep_text, SLICE_BYTES)
 
 
-def with_decoded_text(encoded: DataFrame, vocabulary: WordVocabulary, ids_column: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """``encoded`` with its token ids spelled out: the tokens' own strings, joined by spaces.
+def decode_ids(ids: bytes | None, vocabulary: WordVocabulary) -> str:
+    """The tokens' own strings, joined by spaces; null ids give an empty text."""
+    return " ".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
-    Null ids give an empty text; a column of the new name is replaced.
-    """
+
+def with_decoded_text(encoded: DataFrame, vocabulary: WordVocabulary, ids_column: str = "token_ids", into: str = "decoded") -> DataFrame:
+    """``encoded`` with its token ids spelled out; a column of the new name is replaced."""
     def start():
-        token = vocabulary.tokens.__getitem__
-        return lambda rows: pa.array([" ".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows], pa.string())
+        return lambda rows: pa.array([decode_ids(ids, vocabulary) for ids in rows], pa.string())
 
     return with_column_from(encoded, ids_column, into, StringType(), start)
+
+
+def with_round_trip(docs: DataFrame, vocabulary: WordVocabulary, text_column: str = "text", into: str = "coded", keep_text: bool = True) -> DataFrame:
+    """``docs`` with each whole text encoded and decoded again, as a struct of ``token_ids`` and ``decoded``.
+
+    Both are made in one pass, with one Python process for each task. Otherwise like :func:`with_token_ids`.
+    """
+    kind = StructType([StructField("token_ids", BinaryType()), StructField("decoded", StringType())])
+
+    def code(texts: list) -> pa.Array:
+        ids = encode_texts([text or "" for text in texts], vocabulary)
+        decoded = pa.array([decode_ids(row, vocabulary) for row in ids], pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded"])
+
+    return with_column_from(docs, text_column, into, kind, lambda: code, keep_text, SLICE_BYTES)

@@ -117,6 +117,6 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text they decode to."""
     vocabulary = bpe.WordVocabulary.from_file(vocabulary_path("word_bpe_49k.json"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, vocabulary, keep_text=False), vocabulary)
+    decoded = bpe.with_round_trip(docs, vocabulary, keep_text=False).select("doc_id", "coded.*")
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

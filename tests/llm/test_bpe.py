@@ -28,6 +28,8 @@ def test_round_trip_equals_the_library(spark, corpus, path):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids, row.text
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    at_once = bpe.with_round_trip(docs, vocabulary).select("doc_id", "coded.*").collect()
+    assert {tuple(row) for row in at_once} == {(row.doc_id, row.token_ids, row.decoded) for row in got}
     assert bpe.with_token_ids(docs.limit(0), vocabulary).count() == 0
 
 
