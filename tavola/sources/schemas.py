@@ -40,6 +40,13 @@ PIZZA_TOPPINGS = _schema(("topping_id", T.IntegerType()), ("topping_name", T.Str
 # What a portion costs, in hundredths of the unit of pizza prices.
 TOPPING_COSTS = _schema(("topping_id", T.LongType()), ("unit_cost", T.IntegerType()))
 
+# Dispatches and ratings as they arrive, for streams that must know when a row came.
+FEED_TABLES = {
+    "dispatch_feed": _schema(("order_id", T.LongType()), ("runner_id", T.LongType()), ("pickup_time", T.StringType()),
+                             ("received_at", T.TimestampNTZType())),
+    "rating_feed": _schema(("order_id", T.LongType()), ("rating", T.IntegerType()), ("rated_at", T.TimestampNTZType())),
+}
+
 RESTAURANT_TABLES = {
     "diner_sales": DINER_SALES,
     "diner_menu": DINER_MENU,
@@ -56,7 +63,7 @@ DELIVERY_TABLES = {
     "pizza_toppings": PIZZA_TOPPINGS,
 }
 
-ALL_TABLES = {**RESTAURANT_TABLES, **DELIVERY_TABLES, "topping_costs": TOPPING_COSTS}
+ALL_TABLES = {**RESTAURANT_TABLES, **DELIVERY_TABLES, **FEED_TABLES, "topping_costs": TOPPING_COSTS}
 
 # Catalogue tables: a handful of rows that do not grow with the business. Spark broadcasts joins
 # to them when their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive

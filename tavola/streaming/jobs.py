@@ -7,25 +7,30 @@ a checkpoint folder, so a stopped query restarts where it left off, and writes o
 * an **append table** (Spark's file sink), exactly-once through the sink's own commit log, for
   row-level outputs (ingested lines, joined ingredient copies, closed hourly windows);
 * a **changelog** for running aggregates: each micro-batch appends the groups it changed, with
-  the batch id, and :func:`read_changelog` keeps the newest row per key. A batch that is replayed
-  after a failure appends the same rows with the same batch id again, which changes nothing, and
-  no file is ever rewritten or deleted.
+  the batch id, and :func:`read_changelog` keeps the newest row per key;
+* a **log of sums** for totals over joined or per-order results: each micro-batch appends what it
+  adds to each group, with the batch id, and :func:`read_sums` adds the batches up.
 
-State: aggregates keep one row per key. The stream-stream join of lines and dispatches, and the
-per-order report state, keep every order, because the dispatch feed carries no event time to
-bound them with a watermark; on a cluster use the RocksDB state store
+A batch that is replayed after a failure appends the same rows with the same batch id again, which
+changes neither log's result, and no file is ever rewritten or deleted.
+
+State: aggregates keep one row per key. Service levels read feeds that carry arrival times, so they
+forget an order once nothing that arrives can change it. The stream-stream join of lines and
+dispatches, and the per-order report state, keep every order, because the plain dispatch table
+carries no event time to bound them with a watermark; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local disk and
 checkpoints it incrementally.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tavola.functions import (as_instant, as_wall_time, hour_start, is_delivered, percent, pickup_time,
                               whole_minutes)
@@ -56,21 +61,24 @@ def append_table(stream: DataFrame, table: str, checkpoint: str,
             .trigger(**trigger).start())
 
 
-def changelog(stream: DataFrame, log: str, checkpoint: str,
-              trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Append each micro-batch's changed aggregate rows, tagged with the batch id, to ``log``."""
-    spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
-    # The log exists from the start, with its schema, so it can be read before the first batch.
-    empty.write.mode("append").parquet(log)
-
+def _log_batches(stream: DataFrame, summary: Callable[[DataFrame], DataFrame], log: str, checkpoint: str,
+                 output_mode: str, trigger: dict) -> StreamingQuery:
+    """Append the ``summary`` of each micro-batch, tagged with the batch id, to ``log``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        summary(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
 
-    return (stream.writeStream.outputMode("update").foreachBatch(write)
+    # The log exists from the start, with its schema, so it can be read before the first batch.
+    write(stream.sparkSession.createDataFrame([], stream.schema), 0)
+    return (stream.writeStream.outputMode(output_mode).foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def changelog(stream: DataFrame, log: str, checkpoint: str,
+              trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Append each micro-batch's changed aggregate rows, tagged with the batch id, to ``log``."""
+    return _log_batches(stream, lambda batch: batch, log, checkpoint, "update", trigger)
+
+
 def read_changelog(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
     """Current value of every key in a changelog: its row from the latest batch."""
     entries = spark.read.parquet(log)
@@ -80,6 +88,23 @@ def read_changelog(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFr
     return latest.select(*keys, "_v.*")
 
 
+def log_of_sums(stream: DataFrame, keys: Sequence[str], sums: dict[str, Column], log: str, checkpoint: str,
+                output_mode: str = "append", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Append what each micro-batch adds to the ``sums`` of each key to ``log``."""
+    def summary(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*[total.alias(name) for name, total in sums.items()])
+
+    return _log_batches(stream, summary, log, checkpoint, output_mode, trigger)
+
+
+def read_sums(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
+    """Current sums of every key in a log of sums; a batch that was written twice counts once."""
+    entries = spark.read.parquet(log)
+    totals = [c for c in entries.columns if c not in keys and c != BATCH_COLUMN]
+    return (entries.dropDuplicates([*keys, BATCH_COLUMN])
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals]))
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to drain its input."""
     query.awaitTermination()
@@ -172,44 +197,22 @@ def read_loyalty_points(spark: SparkSession, log: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingredient usage
 
-def ingredient_copies(spark: SparkSession, landing: str, recipes: DataFrame, toppings: DataFrame,
-                      table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
-                      files_per_batch: int = 1) -> StreamingQuery:
-    """First hop: lines joined with delivered dispatches as both stream in, in either order;
-    each carried copy of a known ingredient is appended to ``table`` once."""
+def ingredient_usage(spark: SparkSession, landing: str, recipes: DataFrame, toppings: DataFrame, log: str,
+                     checkpoint: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1) -> StreamingQuery:
+    """Running quantity per ingredient: lines joined with delivered dispatches as both stream in, in
+    either order. Each micro-batch logs one sum per ingredient over the pairs it completed."""
     lines = landing_stream(spark, landing, "pizza_lines", files_per_batch)
     dispatched = landing_stream(spark, landing, "pizza_deliveries", files_per_batch)
     delivered = dispatched.filter(is_delivered(F.col("pickup_time"))).select(
         F.col("order_id").alias("delivered_order_id"))
     joined = lines.join(delivered, F.col("order_id") == F.col("delivered_order_id"))
     copies = carried_ingredients(joined, recipes, toppings, ["order_id"])
-    return append_table(copies.select("order_id", "ingredient_id", "ingredient_name"), table,
-                        checkpoint, trigger)
-
-
-COPIES_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
-                              T.StructField("ingredient_id", T.IntegerType()),
-                              T.StructField("ingredient_name", T.StringType())])
-
+    return log_of_sums(copies.select("ingredient_id", "ingredient_name"), ["ingredient_id", "ingredient_name"],
+                       {"quantity": F.count("*")}, log, checkpoint, trigger=trigger)
 
-def ingredient_totals(spark: SparkSession, copies_table: str, log: str, checkpoint: str,
-                      trigger: dict = AVAILABLE_NOW,
-                      files_per_batch: int = 10_000) -> StreamingQuery:
-    """Second hop: running quantity per ingredient over the appended copies.
 
-    The first hop writes one file per task and batch, so this hop takes many files per batch.
-    """
-    copies = (spark.readStream.schema(COPIES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(copies_table))
-    totals = (copies.groupBy("ingredient_id", "ingredient_name")
-              .agg(F.count("*").alias("quantity")))
-    return changelog(totals, log, checkpoint, trigger)
-
-
-def read_ingredient_totals(spark: SparkSession, log: str) -> DataFrame:
-    current = read_changelog(spark, log, ["ingredient_id"])
-    return current.filter(F.col("quantity") > 0).select("ingredient_id", "ingredient_name",
-                                                        "quantity")
+def read_ingredient_usage(spark: SparkSession, log: str) -> DataFrame:
+    return read_sums(spark, log, ["ingredient_id", "ingredient_name"])
 
 
 # ---------------------------------------------------------------- delivery report
@@ -261,13 +264,96 @@ def read_delivery_report(spark: SparkSession, log: str) -> DataFrame:
     return read_changelog(spark, log, ["order_id"])
 
 
+# ---------------------------------------------------------------- service levels
+
+DAY = 24 * 60 * 60 * 1_000_000  # all times below are microseconds
+ORDER_SPAN = 7 * DAY  # lines and the dispatch count this long around an order's first line
+RATING_SPAN = 30 * DAY  # and a rating this long around the dispatch
+NO_TIME = 2**63 - 1  # stands for a missing order time; later than every real one
+LINE, DISPATCH, RATING = range(3)
+
+Event = tuple[int, int, int]  # kind, arrival, and order time, pickup time or stars
+
+
+def served_order(events: set[Event]) -> tuple[int, int, int, int] | None:
+    """Order time, pickup time, stars and rating time of an order, None while it does not count.
+
+    An order starts with its earliest line. If several ratings count, the first one is taken; an
+    order without a rating has no stars, and its pickup time for a rating time.
+    """
+    lines = [(at, value) for kind, at, value in events if kind == LINE]
+    start = min(lines, default=(0, 0))[0]
+    order_time = min((value for at, value in lines if at - start <= ORDER_SPAN), default=NO_TIME)
+    dispatches = [(at, value) for kind, at, value in events if kind == DISPATCH and abs(at - start) <= ORDER_SPAN]
+    if order_time == NO_TIME or not dispatches:
+        return None
+    sent, pickup = min(dispatches)
+    rated_at, stars = min(((at, value) for kind, at, value in events if kind == RATING and abs(at - sent) <= RATING_SPAN),
+                          default=(pickup, 0))
+    return order_time, pickup, stars, rated_at
+
+
+def _order_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back what the order counted for so far (weight -1) and count it anew (weight 1)."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    known = set(zip(*state.get)) if state.exists else set()
+    events = known.union(*(zip(*(frame[name].tolist() for name in ("kind", "at", "value"))) for frame in frames))
+    if events != known:
+        state.update(tuple(map(list, zip(*events))))
+    # Two events that both count are never further apart than this, even if one between them is still to come.
+    forget = max(at for _, at, _ in events) + RATING_SPAN + ORDER_SPAN
+    state.setTimeoutTimestamp(max(forget // 1000, state.getCurrentWatermarkMs() + 1))
+    before, now = served_order(known), served_order(events)
+    if before != now:
+        yield pd.DataFrame([(*order, weight) for order, weight in ((before, -1), (now, 1)) if order],
+                           columns=["order_time", "pickup_time", "stars", "rated_at", "weight"])
+
+
+def service_levels(spark: SparkSession, landing: str, log: str, checkpoint: str, lateness: str = "1 hour",
+                   trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1) -> StreamingQuery:
+    """Daily pickup waits and ratings of delivered orders, as lines, dispatches and ratings stream in.
+
+    Lines and the dispatch count within 7 days of the order's first line, a rating of 1 to 5 within 30
+    days of the dispatch. Each feed must arrive in the order of its arrival times, up to ``lateness``; an
+    order is forgotten once all feeds are 37 days past its last event. Each micro-batch logs what it adds
+    to, or takes back from, each day.
+    """
+    def micros(time: str) -> Column:
+        return F.unix_micros(as_instant(F.col(time)))
+
+    def feed(table: str, kind: int, arrival: str, value: Column, counts: Column) -> DataFrame:
+        rows = landing_stream(spark, landing, table, files_per_batch).filter(counts & F.col("order_id").isNotNull())
+        return rows.select("order_id", F.lit(kind).alias("kind"), micros(arrival).alias("at"), value.cast("long").alias("value"),
+                           as_instant(F.col(arrival)).alias("arrival")).withWatermark("arrival", lateness)
+
+    lines = feed("pizza_lines", LINE, "received_at", F.coalesce(micros("order_time"), F.lit(NO_TIME)), F.col("received_at").isNotNull())
+    dispatches = feed("dispatch_feed", DISPATCH, "received_at", F.unix_micros(as_instant(pickup_time(F.col("pickup_time")))),
+                      F.col("received_at").isNotNull() & is_delivered(F.col("pickup_time")))
+    ratings = feed("rating_feed", RATING, "rated_at", F.col("rating"), F.col("rated_at").isNotNull() & F.col("rating").between(1, 5))
+    changes = lines.unionByName(dispatches).unionByName(ratings).groupBy("order_id").applyInPandasWithState(
+        _order_changes, "order_time long, pickup_time long, stars long, rated_at long, weight long",
+        "kinds array<long>, arrivals array<long>, values array<long>", "update", GroupStateTimeout.EventTimeTimeout)
+
+    order_time, pickup, rated_at = (as_wall_time(F.timestamp_micros(name)) for name in ("order_time", "pickup_time", "rated_at"))
+    weight, is_rated = F.col("weight"), F.col("stars") > 0
+    sums = {"delivered": F.sum(weight), "wait_minutes": F.sum(weight * whole_minutes(order_time, pickup)),
+            "rated": F.sum(F.when(is_rated, weight).otherwise(0)), "stars": F.sum(weight * F.col("stars")),
+            "rating_minutes": F.sum(weight * whole_minutes(pickup, rated_at))}
+    return log_of_sums(changes.withColumn("day", F.to_date(order_time)), ["day"], sums, log, checkpoint, "update", trigger)
+
+
+def read_service_levels(spark: SparkSession, log: str) -> DataFrame:
+    def mean(total: str, count: str) -> Column:
+        return F.try_divide(F.col(total).cast("double"), F.col(count))
+
+    return read_sums(spark, log, ["day"]).filter("delivered > 0").select(
+        "day", "delivered", mean("wait_minutes", "delivered").alias("avg_wait_minutes"), "rated",
+        mean("stars", "rated").alias("avg_rating"), mean("rating_minutes", "rated").alias("avg_rating_minutes"))
+
+
 def static_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A fixed lookup table for stream-static joins."""
     return read_table(spark, source, name)
 
-
-__all__ = ["AVAILABLE_NOW", "append_table", "changelog", "delivery_report", "ingest_order_lines",
-           "ingredient_copies", "ingredient_totals", "landing_stream", "late_lines_dropped",
-           "loyalty_points", "read_changelog", "read_delivery_report", "read_ingested_lines",
-           "read_ingredient_totals", "read_loyalty_points", "read_runner_success",
-           "read_volume_per_hour", "run", "runner_success", "static_table", "volume_per_hour"]
