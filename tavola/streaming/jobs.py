@@ -24,6 +24,7 @@ checkpoints it incrementally.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -79,15 +80,19 @@ def changelog(stream: DataFrame, log: str, checkpoint: str,
     return _log_batches(stream, lambda batch: batch, log, checkpoint, "update", trigger)
 
 
-def read_changelog(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
-    """Current value of every key in a changelog: its row from the latest batch."""
-    entries = spark.read.parquet(log)
+def latest_values(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of every key from its latest batch."""
     values = [c for c in entries.columns if c not in keys and c != BATCH_COLUMN]
     latest = entries.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
+def read_changelog(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
+    """Current value of every key in a changelog: its row from the latest batch."""
+    return latest_values(spark.read.parquet(log), keys)
+
+
 def log_of_sums(stream: DataFrame, keys: Sequence[str], sums: dict[str, Column], log: str, checkpoint: str,
                 output_mode: str = "append", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append what each micro-batch adds to the ``sums`` of each key to ``log``."""
@@ -97,14 +102,33 @@ def log_of_sums(stream: DataFrame, keys: Sequence[str], sums: dict[str, Column],
     return _log_batches(stream, summary, log, checkpoint, output_mode, trigger)
 
 
-def read_sums(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
-    """Current sums of every key in a log of sums; a batch that was written twice counts once."""
-    entries = spark.read.parquet(log)
+def batch_totals(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of every key over all batches; a batch that was written twice counts once."""
     totals = [c for c in entries.columns if c not in keys and c != BATCH_COLUMN]
     return (entries.dropDuplicates([*keys, BATCH_COLUMN])
             .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals]))
 
 
+def read_sums(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
+    """Current sums of every key in a log of sums."""
+    return batch_totals(spark.read.parquet(log), keys)
+
+
+def compact_log(spark: SparkSession, log: str, keys: Sequence[str],
+                combine: Callable[[DataFrame, Sequence[str]], DataFrame], into: str) -> None:
+    """Write a long log as a new, short one with the same result.
+
+    ``combine`` is :func:`latest_values` for a changelog and :func:`batch_totals` for a log of sums.
+    Stop the query first, then restart it with the new log and its old checkpoint. The rows of the last
+    batch keep their batch id, because a query that stopped within that batch writes it again.
+    """
+    entries = spark.read.parquet(log)
+    last = entries.agg(F.max(BATCH_COLUMN)).first()[0]
+    in_last = F.col(BATCH_COLUMN) == F.lit(last)
+    before = combine(entries.filter(~in_last), keys).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
+    before.unionByName(entries.filter(in_last)).write.parquet(into)
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to drain its input."""
     query.awaitTermination()
@@ -293,32 +317,46 @@ def served_order(events: set[Event]) -> tuple[int, int, int, int] | None:
     return order_time, pickup, stars, rated_at
 
 
-def _order_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what the order counted for so far (weight -1) and count it anew (weight 1)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    known = set(zip(*state.get)) if state.exists else set()
-    events = known.union(*(zip(*(frame[name].tolist() for name in ("kind", "at", "value"))) for frame in frames))
-    if events != known:
-        state.update(tuple(map(list, zip(*events))))
-    # Two events that both count are never further apart than this, even if one between them is still to come.
-    forget = max(at for _, at, _ in events) + RATING_SPAN + ORDER_SPAN
-    state.setTimeoutTimestamp(max(forget // 1000, state.getCurrentWatermarkMs() + 1))
-    before, now = served_order(known), served_order(events)
-    if before != now:
-        yield pd.DataFrame([(*order, weight) for order, weight in ((before, -1), (now, 1)) if order],
-                           columns=["order_time", "pickup_time", "stars", "rated_at", "weight"])
+def _order_changes(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back what each order with news counted for so far (weight -1) and count it anew (weight 1).
+
+    The state holds the distinct events of a bucket's orders. An order is dropped from it once the
+    watermark is so far past its last event that none that counts with it can still come.
+    """
+    known: dict[int, set[Event]] = defaultdict(set)
+    for order_id, *event in zip(*state.getOption or ()):
+        known[order_id].add(tuple(event))
+    news: dict[int, set[Event]] = defaultdict(set)
+    for frame in frames:
+        for order_id, *event in zip(*(frame[name].tolist() for name in ("order_id", "kind", "at", "value"))):
+            news[order_id].add(tuple(event))
+
+    changes = []
+    for order_id, events in news.items():
+        before = served_order(known[order_id])
+        known[order_id] |= events
+        now = served_order(known[order_id])
+        if before != now:
+            changes += [(*order, weight) for order, weight in ((before, -1), (now, 1)) if order]
+
+    oldest = state.getCurrentWatermarkMs() * 1000 - RATING_SPAN - ORDER_SPAN
+    kept = [(order_id, *event) for order_id, events in known.items() if max(at for _, at, _ in events) >= oldest for event in events]
+    state.update(tuple(map(list, zip(*kept))) if kept else ([], [], [], []))
+    yield pd.DataFrame(changes, columns=["order_time", "pickup_time", "stars", "rated_at", "weight"], dtype="int64")
 
 
 def service_levels(spark: SparkSession, landing: str, log: str, checkpoint: str, lateness: str = "1 hour",
-                   trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1) -> StreamingQuery:
+                   buckets: int = 256, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1) -> StreamingQuery:
     """Daily pickup waits and ratings of delivered orders, as lines, dispatches and ratings stream in.
 
     Lines and the dispatch count within 7 days of the order's first line, a rating of 1 to 5 within 30
     days of the dispatch. Each feed must arrive in the order of its arrival times, up to ``lateness``; an
     order is forgotten once all feeds are 37 days past its last event. Each micro-batch logs what it adds
     to, or takes back from, each day.
+
+    State is kept for ``buckets`` of orders, as a Python call for each order would cost far more than its
+    work. A task holds one bucket at a time: choose so many that 37 days of orders fit, and keep the number
+    for the life of the checkpoint.
     """
     def micros(time: str) -> Column:
         return F.unix_micros(as_instant(F.col(time)))
@@ -332,9 +370,10 @@ def service_levels(spark: SparkSession, landing: str, log: str, checkpoint: str,
     dispatches = feed("dispatch_feed", DISPATCH, "received_at", F.unix_micros(as_instant(pickup_time(F.col("pickup_time")))),
                       F.col("received_at").isNotNull() & is_delivered(F.col("pickup_time")))
     ratings = feed("rating_feed", RATING, "rated_at", F.col("rating"), F.col("rated_at").isNotNull() & F.col("rating").between(1, 5))
-    changes = lines.unionByName(dispatches).unionByName(ratings).groupBy("order_id").applyInPandasWithState(
+    events = lines.unionByName(dispatches).unionByName(ratings).withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+    changes = events.groupBy("bucket").applyInPandasWithState(
         _order_changes, "order_time long, pickup_time long, stars long, rated_at long, weight long",
-        "kinds array<long>, arrivals array<long>, values array<long>", "update", GroupStateTimeout.EventTimeTimeout)
+        "order_ids array<long>, kinds array<long>, arrivals array<long>, values array<long>", "update", GroupStateTimeout.NoTimeout)
 
     order_time, pickup, rated_at = (as_wall_time(F.timestamp_micros(name)) for name in ("order_time", "pickup_time", "rated_at"))
     weight, is_rated = F.col("weight"), F.col("stars") > 0
