@@ -1,6 +1,7 @@
 """Every analysis on the small seed tables, against answers worked out by hand."""
 
 import datetime as dt
+import decimal
 
 import pytest
 
@@ -277,8 +278,57 @@ def test_profit(t):
     assert one(pricing.total_profit(t.pizza_lines, t.pizza_deliveries)) == 94.44
 
 
+def test_revenue_by_product_and_month(t):
+    products = pricing.product_revenue_breakdown(t.pizza_lines, t.pizza_deliveries, t.pizza_types).collect()
+    assert {tuple(r) for r in products} == {(1, "Meatlovers", 9, 108, 3, 1), (2, "Vegetarian", 3, 30, 1, 0)}
+    months = pricing.monthly_profit(t.pizza_lines, t.pizza_deliveries).collect()
+    assert [tuple(r) for r in months] == [(dt.date(2020, 1, 1), 8, 138, 43.56, 94.44)]  # couriers drove 145.2 km
+
+
+# ---------------------------------------------------------------- counts by period
+
+def test_menu_sales_by_month(t):
+    january, february = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
+    rows = restaurant.menu_sales_by_month(t.diner_sales, t.diner_menu).collect()
+    assert {tuple(r) for r in rows} == {(january, 1, "sushi", 3, 30, 2), (january, 2, "curry", 4, 60, 2),
+                                        (january, 3, "ramen", 7, 84, 3), (february, 3, "ramen", 1, 12, 1)}
+
+
+def test_weekday_hours(t):
+    rows = orders.weekday_hour_volume(t.pizza_lines).collect()
+    assert {tuple(r) for r in rows} == {("wednesday", 18, 1, 1), ("wednesday", 19, 1, 1), ("wednesday", 21, 3, 3), ("thursday", 23, 3, 2),
+                                        ("friday", 11, 1, 1), ("saturday", 13, 3, 1), ("saturday", 18, 2, 1)}
+
+
+def test_daily_figures(t):
+    days = {r.day.day: tuple(r)[1:] for r in orders.daily_order_kpis(t.pizza_lines, t.pizza_deliveries).collect()}
+    assert days == {1: (2, 2, 2, 0, 24), 2: (1, 2, 1, 0, 22), 4: (1, 3, 1, 0, 34), 8: (3, 3, 2, 1, 22),
+                    9: (1, 1, 1, 0, 12), 10: (1, 1, 0, 1, 0), 11: (1, 2, 1, 0, 24)}
+
+
+def test_weekly_ingredients(t):
+    rows = recipes.weekly_ingredient_demand(t.pizza_lines, t.pizza_deliveries, t.pizza_recipes, t.pizza_toppings).collect()
+    used = {(r.year, r.week_no, r.ingredient_name): r.quantity for r in rows}
+    assert len(used) == 24
+    for name, first, second in (("Bacon", 5, 7), ("Cheese", 4, 6), ("Mushrooms", 7, 4), ("Tomatoes", 2, 1)):
+        assert (used[2020, 1, name], used[2020, 2, name]) == (first, second)
+
+
 # ---------------------------------------------------------------- table jobs
 
+def test_clean_deliveries(spark, folder):
+    rows = {r.order_id: tuple(r)[1:] for r in tables.clean_deliveries_job(spark, folder).collect()}
+    assert len(rows) == 10
+    assert rows[3] == (1, dt.datetime(2020, 1, 3, 0, 12, 37), decimal.Decimal("13.4"), 20, None, True)
+    assert rows[6] == (3, None, None, None, "Restaurant Cancellation", False)
+    assert rows[8] == (2, dt.datetime(2020, 1, 10, 0, 15, 2), decimal.Decimal("23.4"), 15, None, True)
+
+
+def test_recipe_slots_keep_blanks(spark):
+    rows = tables.unpivot_recipe_slots(frame(spark, "pizza_recipes", [(1, "4, ,6,"), (2, "7")])).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, "4"), (1, 2, ""), (1, 3, "6"), (1, 4, ""), (2, 1, "7")]
+
+
 def test_ratings_and_report(spark, folder):
     ratings = tables.build_delivery_ratings_job(spark, folder).collect()
     assert len(ratings) == 10
