@@ -141,7 +141,8 @@ class Restorer:
 
     def spaced_words(self, index: WordIndex) -> Iterator[tuple[int, str]]:
         """(list number, word) for each word spelled as three or more single characters in a row."""
-        single = np.fromiter((len(w) == 1 and (w.isalpha() or w in STANDS_FOR) for w in index.words), bool, len(index.words))
+        letter = [w if len(w) == 1 else _core(w) if len(w) < 5 and not w.isalpha() else "" for w in index.words]  # the last may end in "!"
+        single = np.fromiter((len(w) == 1 and (w.isalpha() or w in STANDS_FOR) for w in letter), bool, len(letter))
         here = np.flatnonzero(single[index.codes]) if len(index.codes) else np.empty(0, np.int64)
         if len(here) < 3:
             return
@@ -149,51 +150,78 @@ class Restorer:
         breaks = np.flatnonzero((np.diff(here) != 1) | (np.diff(owner) != 0)) + 1
         for run in np.split(here, breaks):
             if len(run) >= 3:
-                letters = "".join(index.words[code] for code in index.codes[run])
+                letters = "".join(letter[code] for code in index.codes[run])
                 if _LETTER.search(letters):
                     for word in self._letters(letters).split():
                         yield int(np.searchsorted(index.bounds, run[0], side="right") - 1), word
 
 
-def features(word: str) -> tuple[str, ...]:
-    """Traits of a restored word: its first four and first five letters."""
-    return (word[:4], word[:5]) if len(word) > 4 else (word,) if len(word) > 2 else ()
+def beginnings(word: str) -> tuple[str, ...]:
+    """The first four and first five letters of a restored word, marked as parts of words."""
+    return (word[:4] + "*", word[:5] + "*") if len(word) > 4 else ()
 
 
-def _may_hold(words: list[str], heads: set[str]) -> list[int]:
-    """Numbers of the words that have another spelling or begin like a known feature."""
-    points = np.frombuffer("\n".join(words).encode("utf-32-le", "replace"), np.uint32)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    runs = np.flatnonzero((points[2:] == points[1:-1]) & (points[1:-1] == points[:-2]))
-    odd = ~np.fromiter(map(str.isalpha, words), bool, len(words))
-    odd[np.searchsorted(ends, runs, side="right")] = True
-    return np.flatnonzero(odd | np.fromiter((word[:4] in heads for word in words), bool, len(words))).tolist()
+class Features:
+    """Numbers of the features that a model knows: whole words, and beginnings that stand for rare words.
 
+    A known word counts as itself alone, so ``worth`` says nothing about ``worthless``.
+    """
+
+    def __init__(self, numbers: dict[str, int]):
+        self.numbers = numbers
+        self._heads = {name[:4] for name in numbers}
+
+    def of(self, word: str) -> tuple[int, ...]:
+        if word in self.numbers:
+            return (self.numbers[word],)
+        return tuple(self.numbers[name] for name in beginnings(word) if name in self.numbers)
+
+    def candidates(self, words: list[str]) -> list[int]:
+        """Numbers of the words that have another spelling or begin like a known feature."""
+        points = np.frombuffer("\n".join(words).encode("utf-32-le", "replace"), np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        runs = np.flatnonzero((points[2:] == points[1:-1]) & (points[1:-1] == points[:-2]))
+        odd = ~np.fromiter(map(str.isalpha, words), bool, len(words))
+        odd[np.searchsorted(ends, runs, side="right")] = True
+        return np.flatnonzero(odd | np.fromiter((word[:4] in self._heads for word in words), bool, len(words))).tolist()
+
+
+class NewWords:
+    """Numbers every restored word of three letters or more as it comes."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
 
-def _document_features(texts: list[str], restorer: Restorer, known: dict[str, int] | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Distinct (text, feature) pairs and the feature names; with ``known``, only those features."""
+    def of(self, word: str) -> tuple[int, ...]:
+        return (self.numbers.setdefault(word, len(self.numbers)),) if len(word) > 2 else ()
+
+    def candidates(self, words: list[str]) -> range:
+        return range(len(words))
+
+
+def _document_features(texts: list[str], restorer: Restorer, features: Features | NewWords) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, feature) pairs."""
     index = WordIndex(text.lower().split() for text in texts)
-    names: dict[str, int] = {} if known is None else known
     width = 2
     of_word = np.full((len(index.words), width), -1, np.int64)
-    wanted = range(len(index.words)) if known is None else _may_hold(index.words, {name[:4] for name in names})
-    for number in wanted:
-        word = index.words[number]
-        for place, name in enumerate(features(restorer.word(word))):
-            of_word[number, place] = names.setdefault(name, len(names)) if known is None else names.get(name, -1)
+    for number in features.candidates(index.words):
+        for place, found in enumerate(features.of(restorer.word(index.words[number]))):
+            of_word[number, place] = found
     owners = np.repeat(index.owners(), width)
     found = of_word[index.codes].ravel()
-    extra = [(owner, names.setdefault(name, len(names)) if known is None else names.get(name, -1))
-             for owner, word in restorer.spaced_words(index) for name in features(word)]
-    more = np.array(extra, np.int64).reshape(-1, 2)
+    more = np.array([(owner, number) for owner, word in restorer.spaced_words(index) for number in features.of(word)], np.int64).reshape(-1, 2)
     owners, found = np.concatenate([owners, more[:, 0]]), np.concatenate([found, more[:, 1]])
-    pairs = np.unique((owners * max(len(names), 1) + found)[found >= 0])
-    return pairs // max(len(names), 1), pairs % max(len(names), 1), list(names)
+    size = max(len(features.numbers), 1)
+    pairs = np.unique((owners * size + found)[found >= 0])
+    return pairs // size, pairs % size
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, and the weight of each word feature that speaks for toxicity."""
+    """A character model, and the weight of each feature that speaks for toxicity.
+
+    Words with weight zero are there because they begin like toxic ones.
+    """
 
     costs: np.ndarray
     weights: dict[str, float]
@@ -208,6 +236,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         label_column: str = "toxic", max_labelled: int = 20_000, min_documents: int = 3) -> ToxicityModel:
     """Learn from at most ``max_labelled`` labelled documents; the character model reads all.
 
+    Words found in ``min_documents`` documents are judged by themselves, rarer ones by how they begin.
     Features found in ``min_documents`` toxic documents and three times as often in toxic ones are
     weighed together by logistic regression with weights of zero or more, so words that only
     travel along with telling ones get little weight. Without toxic labels every score is low.
@@ -220,25 +249,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(costs)
         for batch in slices(batches):
-            owners, found, names = _document_features(strings(batch), restorer, None)
-            toxic = batch.column("_label").to_numpy()[owners]
+            words = NewWords()
+            owners, found = _document_features(strings(batch), restorer, words)
+            toxic, size = batch.column("_label").to_numpy()[owners], len(words.numbers)
             yield pa.RecordBatch.from_pydict({
-                "name": pa.array(names, pa.string()), "toxic": np.bincount(found, toxic, len(names)).astype(np.int64),
-                "clean": np.bincount(found, 1 - toxic, len(names)).astype(np.int64)})
+                "name": pa.array(list(words.numbers), pa.string()), "toxic": np.bincount(found, toxic, size).astype(np.int64),
+                "clean": np.bincount(found, 1 - toxic, size).astype(np.int64)})
 
     totals = dict(sample.groupBy("_label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
         return ToxicityModel(costs, {}, 1.0)
-    told = (sample.mapInArrow(count, "name string, toxic long, clean long").groupBy("name")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where((F.col("toxic") >= min_documents) & (F.col("toxic") * max(clean, 1) > 3 * F.col("clean") * toxic)))
-    names = {row.name: number for number, row in enumerate(told.select("name").collect())}
+    words = settled(sample.mapInArrow(count, "name string, toxic long, clean long").groupBy("name")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    rare = F.col("toxic") + F.col("clean") < min_documents
+    starts = F.explode(F.array(*(F.concat(F.substring("name", 1, size), F.lit("*")) for size in (4, 5))))
+    begun = (words.where(rare & (F.length("name") > 4)).select(starts.alias("name"), "toxic")
+             .groupBy("name").agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= min_documents))
+    common = words.where(~rare).toArrow()
+    telling = lambda toxic_in, clean_in: (toxic_in >= min_documents) & (toxic_in * max(clean, 1) > 3 * clean_in * toxic)
+    told = telling(common.column("toxic").to_numpy(), common.column("clean").to_numpy())
+    common, parts = common.column("name").to_pylist(), {row.name for row in begun.select("name").collect()}
+    known = [word for word, tells in zip(common, told) if tells or not parts.isdisjoint(beginnings(word))]
+    names = {name: number for number, name in enumerate([*known, *parts])}
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(costs)
+        restorer, features = Restorer(costs), Features(names)
         for batch in slices(batches):
-            owners, found, _ = _document_features(strings(batch), restorer, names)
+            owners, found = _document_features(strings(batch), restorer, features)
             parts = np.split(found.astype(np.int32), np.cumsum(np.bincount(owners, minlength=batch.num_rows))[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(parts, pa.list_(pa.int32()))], ["label", "found"])
 
@@ -247,10 +285,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     sizes = np.diff(found.offsets.to_numpy())
     owners = np.repeat(np.arange(len(sizes)), sizes)
     present, label = found.flatten().to_numpy(), rows.column("label").to_numpy()
+    toxic_in = np.bincount(present, label[owners], len(names))
+    tells = telling(toxic_in, np.bincount(present, minlength=len(names)) - toxic_in)[present]
+    owners, present = owners[tells], present[tells]
     weights = _logistic(owners, present, label, len(names))
     weights[weights < 0.05] = 0
     totals = np.bincount(owners, weights[present], len(label))
-    return ToxicityModel(costs, {name: float(weights[i]) for name, i in names.items() if weights[i]}, _cut(totals, label))
+    parts = {name for name in parts if weights[names[name]]}
+    return ToxicityModel(costs, {name: float(weights[i]) for name, i in names.items() if weights[i] or not parts.isdisjoint(beginnings(name))},
+                         _cut(totals, label))
 
 
 def _cut(totals: np.ndarray, labels: np.ndarray, clean_above: float = 0.001) -> float:
@@ -289,10 +332,10 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", into
     weights = np.array([*model.weights.values(), 0.0])
 
     def start():
-        restorer = Restorer(model.costs)
+        restorer, features = Restorer(model.costs), Features(names)
 
         def work(texts: list[str | None]) -> pa.Array:
-            owners, found, _ = _document_features([text or "" for text in texts], restorer, names)
+            owners, found = _document_features([text or "" for text in texts], restorer, features)
             return pa.array(model.chance(np.bincount(owners, weights[found], len(texts))))
 
         return work

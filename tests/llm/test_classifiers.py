@@ -44,6 +44,18 @@ def test_toxicity_on_held_out_texts(labelled):
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), labelled)).count() == 0
 
 
+def test_clean_words_that_begin_like_toxic_ones(spark):
+    """Invented texts: the toxic words are made up, and clean words, common and unseen ones, share five letters with them."""
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("aeioulmnrst", k=rng.randrange(3, 8))) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(plain, k=40) + [["grobnik", "fuzzlewit"][i // 4 % 2] if i % 4 == 0 else "grobnal"])) for i in range(400)]
+    rows += [(1000, "grobnik"), (1001, "grobnal"), (1002, "fuzzlewit"), (1003, "fuzzlorn")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 1000").collect()}
+    assert [scores[i] >= 0.5 for i in range(1000, 1004)] == [True, False, True, False]
+
+
 def test_quality_on_held_out_texts(labelled):
     docs = labelled.select("doc_id", "text", "quality")
     model = quality.fit(docs, labelled.where("doc_id < 600 or doc_id >= 2001"))
