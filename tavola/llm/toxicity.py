@@ -4,13 +4,15 @@ A disguised word (``1d10t``, ``i.d.i.o.t``, ``i d i o t``, ``idiooot``) is a noi
 one. Its possible readings form a lattice: a digit or symbol may stand for a letter, a long run of
 one letter for one or two, and single letters in a row for a word. Viterbi search picks the reading
 that a character trigram model of the whole corpus finds most likely; a word without such signs has
-one reading and needs no search. A logistic model then scores the restored words.
+one reading and needs no search. Signs at the edge of a word (``!diot``) are punctuation or letters, and
+a letter written twice (``stuupid``) may stand for one: both readings are held against the known words.
+A logistic model then scores the restored words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,7 +34,14 @@ SUBSTITUTE_COST = 1.0
 BREAK_COST = 4.0
 
 _RUN = re.compile(r"(.)\1\1")
+_RUNS = re.compile(r"(.)\1*")
+_DRAWN = re.compile(r"(.)\1+")
+_LONG_RUN = re.compile(r"(.)\1{2,}")
 _LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[@$!|+(€£]")
+_SIGNS_BEFORE = re.compile(r"[@$!|+(€£]{1,3}$")
+_SIGNS_AFTER = re.compile(r"[@$!|+(€£]{1,3}")
+_NUMBER = re.compile(r"[$€£+(!|]*[0-9][0-9.,:/()+-]*[$€£%!|]*")
 _SYMBOL_TAIL = re.compile(r"([^\w\s])\1{2,}$|^([^\w\s])\2{2,}")
 
 
@@ -81,7 +90,7 @@ def is_disguised(word: str) -> bool:
     """Whether a lower-case word has more than one reading."""
     if word.isalpha():
         return _RUN.search(word) is not None
-    return _LETTER.search(word) is not None
+    return _LETTER.search(word) is not None or (_SIGN.search(word) is not None and not _NUMBER.fullmatch(word))
 
 
 def decode(word: str, costs: np.ndarray, spaced: bool = False) -> str:
@@ -128,17 +137,37 @@ def _core(word: str) -> str:
     return _SYMBOL_TAIL.sub("", word).strip(EDGES) if not word.isalpha() else word
 
 
+def _with_edges(word: str, core: str) -> list[str]:
+    """``core`` with the signs beside it that may be letters, up to three on each side."""
+    at = word.find(core)
+    before, after = _SIGNS_BEFORE.search(word[:at]), _SIGNS_AFTER.match(word[at + len(core):])
+    if not core or not (before or after):
+        return []
+    before, after = before[0] if before else "", after[0] if after else ""
+    return [before[i:] + core + after[:j] for i in range(len(before) + 1) for j in range(len(after) + 1) if i < len(before) or j]
+
+
 class Restorer:
     """Restores the words of texts, each distinct word once."""
 
     def __init__(self, costs: np.ndarray):
         self._word = lru_cache(100_000)(lambda word: decode(word, costs))
+        self.readings = lru_cache(100_000)(self._readings)
         self._letters = lru_cache(10_000)(lambda word: decode(word, costs, spaced=True))
 
     def word(self, word: str) -> str:
         core = _core(word)
         return self._word(core) if is_disguised(core) else core if core.isalpha() else ""
 
+    def _readings(self, word: str) -> list[str]:
+        """The restored word, then what it may be with signs at its edges as letters and with double letters."""
+        first = self.word(word)
+        if not (_SIGN.search(word) or _RUN.search(word)):
+            return [first]
+        core = _core(word)
+        others = {_LONG_RUN.sub(r"\1\1", other) for other in [core, *_with_edges(word, core)]}
+        return [first, *sorted({self._word(other) if is_disguised(other) else other for other in others if is_disguised(other) or other.isalpha()} - {first})]
+
     def spaced_words(self, index: WordIndex) -> Iterator[tuple[int, str]]:
         """(list number, word) for each word spelled as three or more single characters in a row."""
         letter = [w if len(w) == 1 else _core(w) if len(w) < 5 and not w.isalpha() else "" for w in index.words]  # the last may end in "!"
@@ -152,7 +181,8 @@ class Restorer:
             if len(run) >= 3:
                 letters = "".join(letter[code] for code in index.codes[run])
                 if _LETTER.search(letters):
-                    for word in self._letters(letters).split():
+                    words = self._letters(letters).split()
+                    for word in [*words, *map("".join, zip(words, words[1:]))]:  # a break may be misplaced
                         yield int(np.searchsorted(index.bounds, run[0], side="right") - 1), word
 
 
@@ -161,6 +191,24 @@ def beginnings(word: str) -> tuple[str, ...]:
     return (word[:4] + "*", word[:5] + "*") if len(word) > 4 else ()
 
 
+def squeezed(word: str) -> str:
+    """The word with each run of one letter written once."""
+    return _DRAWN.sub(r"\1", word)
+
+
+def draws_out(word: str, plain: str) -> bool:
+    """Whether ``word`` is ``plain`` with letters repeated."""
+    return squeezed(word) == squeezed(plain) and all(len(a[0]) >= len(b[0]) for a, b in zip(_RUNS.finditer(word), _RUNS.finditer(plain)))
+
+
+def _look_alikes(words: Iterable[str], telling: Iterable[str], parts: set[str]) -> list[str]:
+    """Those of ``words`` that could be taken for a telling one if they were not known themselves."""
+    telling = list(telling)
+    shapes = set(map(squeezed, telling))
+    cut = {word[i:len(word) - j] for word in telling for i in range(4) for j in range(4)}
+    return [word for word in words if word in cut or squeezed(word) in shapes or not parts.isdisjoint(beginnings(word))]
+
+
 class Features:
     """Numbers of the features that a model knows: whole words, and beginnings that stand for rare words.
 
@@ -170,19 +218,33 @@ class Features:
     def __init__(self, numbers: dict[str, int]):
         self.numbers = numbers
         self._heads = {name[:4] for name in numbers}
-
-    def of(self, word: str) -> tuple[int, ...]:
-        if word in self.numbers:
-            return (self.numbers[word],)
-        return tuple(self.numbers[name] for name in beginnings(word) if name in self.numbers)
+        self._shapes: dict[str, list[str]] = {}
+        for name in numbers:
+            if not name.endswith("*"):
+                self._shapes.setdefault(squeezed(name), []).append(name)
+
+    def of(self, readings: list[str]) -> tuple[int, ...]:
+        """Features of a word: the first known reading, one with letters repeated, or how the word begins."""
+        for word in readings:
+            if word in self.numbers:
+                return (self.numbers[word],)
+        for word in readings:
+            for plain in self._shapes.get(squeezed(word), ()):
+                if draws_out(word, plain):
+                    return (self.numbers[plain],)
+        return tuple(self.numbers[name] for name in beginnings(readings[0]) if name in self.numbers)
 
     def candidates(self, words: list[str]) -> list[int]:
         """Numbers of the words that have another spelling or begin like a known feature."""
+        if not self.numbers:
+            return []
         points = np.frombuffer("\n".join(words).encode("utf-32-le", "replace"), np.uint32)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         runs = np.flatnonzero((points[2:] == points[1:-1]) & (points[1:-1] == points[:-2]))
         odd = ~np.fromiter(map(str.isalpha, words), bool, len(words))
         odd[np.searchsorted(ends, runs, side="right")] = True
+        for number in np.unique(np.searchsorted(ends, np.flatnonzero(points[1:] == points[:-1]), side="right")).tolist():
+            odd[number] = odd[number] or squeezed(words[number]) in self._shapes
         return np.flatnonzero(odd | np.fromiter((word[:4] in self._heads for word in words), bool, len(words))).tolist()
 
 
@@ -192,8 +254,8 @@ class NewWords:
     def __init__(self):
         self.numbers: dict[str, int] = {}
 
-    def of(self, word: str) -> tuple[int, ...]:
-        return (self.numbers.setdefault(word, len(self.numbers)),) if len(word) > 2 else ()
+    def of(self, readings: list[str]) -> tuple[int, ...]:
+        return (self.numbers.setdefault(readings[0], len(self.numbers)),) if len(readings[0]) > 2 else ()
 
     def candidates(self, words: list[str]) -> range:
         return range(len(words))
@@ -205,11 +267,11 @@ def _document_features(texts: list[str], restorer: Restorer, features: Features
     width = 2
     of_word = np.full((len(index.words), width), -1, np.int64)
     for number in features.candidates(index.words):
-        for place, found in enumerate(features.of(restorer.word(index.words[number]))):
+        for place, found in enumerate(features.of(restorer.readings(index.words[number]))):
             of_word[number, place] = found
     owners = np.repeat(index.owners(), width)
     found = of_word[index.codes].ravel()
-    more = np.array([(owner, number) for owner, word in restorer.spaced_words(index) for number in features.of(word)], np.int64).reshape(-1, 2)
+    more = np.array([(owner, number) for owner, word in restorer.spaced_words(index) for number in features.of([word])], np.int64).reshape(-1, 2)
     owners, found = np.concatenate([owners, more[:, 0]]), np.concatenate([found, more[:, 1]])
     size = max(len(features.numbers), 1)
     pairs = np.unique((owners * size + found)[found >= 0])
@@ -220,7 +282,7 @@ def _document_features(texts: list[str], restorer: Restorer, features: Features
 class ToxicityModel:
     """A character model, and the weight of each feature that speaks for toxicity.
 
-    Words with weight zero are there because they begin like toxic ones.
+    Words with weight zero are there because they look like toxic ones.
     """
 
     costs: np.ndarray
@@ -270,7 +332,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     telling = lambda toxic_in, clean_in: (toxic_in >= min_documents) & (toxic_in * max(clean, 1) > 3 * clean_in * toxic)
     told = telling(common.column("toxic").to_numpy(), common.column("clean").to_numpy())
     common, parts = common.column("name").to_pylist(), {row.name for row in begun.select("name").collect()}
-    known = [word for word, tells in zip(common, told) if tells or not parts.isdisjoint(beginnings(word))]
+    known = _look_alikes(common, (word for word, tells in zip(common, told) if tells), parts)
     names = {name: number for number, name in enumerate([*known, *parts])}
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,9 +353,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     weights = _logistic(owners, present, label, len(names))
     weights[weights < 0.05] = 0
     totals = np.bincount(owners, weights[present], len(label))
-    parts = {name for name in parts if weights[names[name]]}
-    return ToxicityModel(costs, {name: float(weights[i]) for name, i in names.items() if weights[i] or not parts.isdisjoint(beginnings(name))},
-                         _cut(totals, label))
+    weighed = {name for name, number in names.items() if weights[number]}
+    kept = {*weighed, *_look_alikes(known, weighed.difference(parts), weighed & parts)}
+    return ToxicityModel(costs, {name: float(weights[number]) for name, number in names.items() if name in kept}, _cut(totals, label))
 
 
 def _cut(totals: np.ndarray, labels: np.ndarray, clean_above: float = 0.001) -> float:

@@ -56,6 +56,20 @@ def test_clean_words_that_begin_like_toxic_ones(spark):
     assert [scores[i] >= 0.5 for i in range(1000, 1004)] == [True, False, True, False]
 
 
+def test_signs_at_edges_and_double_letters(spark):
+    """Invented texts; the toxic words are made up."""
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("aeoumnrst", k=rng.randrange(3, 8))) for _ in range(300)] + ["looker"]
+    toxic = ["irbnik", "fuzzlewit", "ags", "loker"]
+    rows = [(i, " ".join([*rng.choices(plain, k=40), toxic[i // 4 % 4] if i % 4 == 0 else "looker"])) for i in range(800)]
+    bad = ["!rbnik", "(!rbnik!)", "irrbnik", "fuzlewwit fuzzlewwit", "@9$", "irbnik!"]
+    good = ["$99", "+49", "(95)", "looker", "rbnak!", "!!!", "|", ""]
+    docs = spark.createDataFrame(rows + [(1000 + i, text) for i, text in enumerate(bad + good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    scores = {r.text: r.toxicity >= 0.5 for r in toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 1000").collect()}
+    assert scores == dict.fromkeys(bad, True) | dict.fromkeys(good, False)
+
+
 def test_quality_on_held_out_texts(labelled):
     docs = labelled.select("doc_id", "text", "quality")
     model = quality.fit(docs, labelled.where("doc_id < 600 or doc_id >= 2001"))
