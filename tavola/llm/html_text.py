@@ -19,7 +19,6 @@ from tavola.llm.texts import with_column_from
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-WORD = re.compile(r"[a-z]+")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -27,7 +26,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements whose end tag may be left out, and the elements whose start ends them.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements, and whole class names, ids or roles, that mark what surrounds an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "head"}
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -38,11 +38,12 @@ class Page:
     """The blocks of a page: for each, its parent, its counts and its own pieces of text."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.aside = ["body"], [-1], [False]
+        self.tags, self.parents, self.aside = ["body"], [-1], [False]  # aside: marked itself, then also inside a marked block
         self.counts: list[list[int]] = [[0, 0, 0, 0]]  # characters, tags, linked characters, links
         self.texts: list[tuple[int, str]] = []
         self._pieces: list[str] = []
         self._read(source)
+        self._free_wrappers()
 
     def _read(self, source: str) -> None:
         stack, link, at = [0], 0, 0
@@ -83,15 +84,46 @@ class Page:
         self._flush(stack[-1])
 
     def _open(self, tag: str, attributes: str, stack: list[int]) -> None:
-        names = {word for value in NAMES.findall(attributes) for word in WORD.findall(value.lower())} if attributes else set()
+        names = {name for value in NAMES.findall(attributes) for name in value.strip("\"'").lower().split()} if attributes else set()
         inside_article = any(self.tags[i] in ("article", "main") for i in stack)
         aside = tag in ASIDE or bool(names & ASIDE_WORDS) or (tag == "header" and not inside_article)
         self.tags.append(tag)
         self.parents.append(stack[-1])
-        self.aside.append(self.aside[stack[-1]] or (aside and tag not in ("article", "main")))
+        self.aside.append(aside and tag not in ("article", "main"))
         self.counts.append([0, 0, 0, 0])
         stack.append(len(self.tags) - 1)
 
+    def _free_wrappers(self) -> None:
+        """Lift the mark from blocks that wrap the article, and pass the other marks on to what they hold.
+
+        A marked block wraps the article if all article and main elements are in marked blocks and it
+        holds one, or if there are none and it holds most of a page with hardly any text outside marks.
+        """
+        if any(self.aside):
+            inside = self._inherited()
+            articles = [i for i, tag in enumerate(self.tags) if tag in ("article", "main")]
+            plain = [characters - linked for characters, _, linked, _ in self.counts]
+            if articles:
+                if all(inside[i] for i in articles):
+                    for block in articles:
+                        while block:
+                            block = self.parents[block]
+                            self.aside[block] = False
+            elif sum(size for size, marked in zip(plain, inside) if not marked) * 10 < sum(plain):
+                held = plain[:]
+                for block in range(len(held) - 1, 0, -1):
+                    held[self.parents[block]] += held[block]
+                for block, tag in enumerate(self.tags):
+                    if held[block] * 2 > held[0] and (tag == "form" or tag not in ASIDE | {"header"}):
+                        self.aside[block] = False
+            self.aside = self._inherited()
+
+    def _inherited(self) -> list[bool]:
+        inside = self.aside[:]
+        for block in range(1, len(inside)):
+            inside[block] = inside[block] or inside[self.parents[block]]
+        return inside
+
     def _text(self, piece: str, block: int, link: int) -> None:
         if piece:
             self._pieces.append(piece)

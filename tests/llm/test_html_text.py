@@ -22,6 +22,15 @@ def test_article_marked_by_density_alone():
     assert text == "\n\n".join(["Head", PROSE.strip(), PROSE.strip(), "one", "two"])
 
 
+def test_wrappers_with_marked_names_keep_their_article():
+    for start, end in (('<form id="aspnetForm">', "</form>"), ('<div class="layout has-sidebar">', "</div>"), ('<div class="no-ads">', "</div>"),
+                       ('<div class="widget">', "</div>")):
+        assert main_text(FRAME.format(f"{start}<article><p>{PROSE}</p></article>{end}")) == PROSE.strip()
+        assert main_text(FRAME.format(f"{start}<div><p>{PROSE * 4}</p><p>{PROSE * 4}</p></div>{end}")) == "\n\n".join([(PROSE * 4).strip()] * 2)
+    comment = f"<div class='comments'><article><p>{PROSE * 9}</p></article></div>"
+    assert main_text(FRAME.format("<article><p>Short.</p></article>" + comment)) == "Short."
+
+
 def test_short_article_and_odd_pages(spark):
     assert main_text(FRAME.format("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("no tags at all, a < b") == "no tags at all, a < b"
