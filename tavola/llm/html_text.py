@@ -2,7 +2,8 @@
 
 Every block of a page gets a density: characters per tag, lowered by the share of linked text. The
 block whose children's densities add up to the most holds the article. Blocks around it belong to the
-article too when they are as dense as the thinnest block on the way from it up to the body.
+article too when they are as dense as the thinnest block on the way from it up to the body; each is
+judged by itself, and headings go with what follows them.
 """
 
 from __future__ import annotations
@@ -153,22 +154,30 @@ class Page:
         sums = own[:, 0] * ~np.array(self.aside)
         for block in range(1, len(own)):
             sums[self.parents[block]] += density[block]
-        best = top = int(np.argmax(sums))
+        best = int(np.argmax(sums))
         path = [best]
         while path[-1]:
             path.append(self.parents[path[-1]])
         threshold = min(density[block] for block in path)
-        for block in path:
-            if self.tags[block] in ("article", "main"):
-                top = block
-        if self.tags[top] not in ("article", "main"):  # no marked article: take in dense neighbours
-            for block in path[1:]:
-                children = [i for i in range(1, len(own)) if self.parents[i] == block and not self.aside[i] and characters[i]]
-                if all(density[i] >= threshold for i in children):
-                    top = block
+        marked = [block for block in path if self.tags[block] in ("article", "main")]
+        tops, direct = {marked[-1] if marked else best}, set()
+        if not marked:  # take in dense neighbours, and the headings before them
+            children: dict[int, list[int]] = {block: [] for block in path[1:]}
+            for block in range(1, len(own)):
+                if self.parents[block] in children and not self.aside[block] and characters[block]:
+                    children[self.parents[block]].append(block)
+            for below, block in zip(path, path[1:]):
+                taken = False
+                for child in reversed(children[block]):
+                    taken = child == below or density[child] >= threshold or (taken and self.tags[child] in HEADINGS)
+                    if taken and child != below:
+                        tops.add(child)
+                if own[block, 0] - own[block, 2] > own[block, 2] and own[block, 0] / max(own[block, 1], 1) >= threshold:
+                    direct.add(block)
         chosen = [False] * len(own)
         for block in range(len(own)):
-            chosen[block] = not self.aside[block] and (block == top or (block > 0 and chosen[self.parents[block]]))
+            chosen[block] = not self.aside[block] and (block in tops or (block > 0 and chosen[self.parents[block]] and self.parents[block] not in direct))
+            chosen[block] = chosen[block] or block in direct
         return chosen
 
     def main_text(self) -> str:

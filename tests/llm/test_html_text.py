@@ -31,6 +31,13 @@ def test_wrappers_with_marked_names_keep_their_article():
     assert main_text(FRAME.format("<article><p>Short.</p></article>" + comment)) == "Short."
 
 
+def test_article_in_several_sections():
+    part = lambda name: "<div>" + f"<p>{name} {PROSE}</p>" * 4 + "</div>"
+    links = "<div>" + "<a href='/x'>more</a> " * 10 + "</div>"
+    page = f"<body><div><h2>Title</h2>{part('one')}{links}<h3>Next</h3>{part('two')}</div>{links}</body>"
+    assert main_text(page) == "\n\n".join(["Title", *[f"one {PROSE.strip()}"] * 4, "Next", *[f"two {PROSE.strip()}"] * 4])
+
+
 def test_short_article_and_odd_pages(spark):
     assert main_text(FRAME.format("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("no tags at all, a < b") == "no tags at all, a < b"
