@@ -6,12 +6,14 @@ table and returns one row for each document, page, piece or search result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, html_text, imatch, near_duplicates, packing, personal_data, quality, sharding, toxicity, vector_search
+from tavola.llm import (bpe, html_text, imatch, lexical_search, near_duplicates, packing, personal_data, pivot_clustering, quality, sharding, toxicity,
+                        vector_search)
 
 SHARDS = 16
 
@@ -120,3 +122,23 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.with_round_trip(docs, vocabulary, keep_text=False).select("doc_id", "coded.*")
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    found = lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, with the spread of each cluster and of all."""
+    table = _table(spark, folder, "embeddings")
+    vectors = vector_search.whole_vectors(table.where(F.size("embedding") == 64), "vec_id", "embedding", scale=1024)
+    start = pivot_clustering.first_by_hash(vectors, 8, "3:")
+    found, centroids = pivot_clustering.cluster(vectors, start, rounds=10)
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    of_cluster = lambda values: F.element_at(F.array(*map(F.lit, values)), (F.col("cluster") + 1).cast("int"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return found.select(F.col("id").alias("vec_id"), F.col("cluster").cast("int").alias("cluster"), "distance",
+                        of_cluster([spread.get(number, 0) for number in range(len(centroids))]).cast("long").alias("cluster_inertia"),
+                        F.lit(sum(spread.values())).cast("long").alias("inertia"), of_cluster(digests).alias("centroid_sha256"))
