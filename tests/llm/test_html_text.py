@@ -1,5 +1,9 @@
 """Main text of invented pages."""
 
+import time
+
+import pytest
+
 from tavola.llm.html_text import main_text, with_main_text
 
 FRAME = """<!DOCTYPE html><html><head><title>T</title><style>p{{a:b}}</style><script>var t="</p>";</script></head><body>
@@ -49,3 +53,39 @@ def test_short_article_and_odd_pages(spark):
     got = sorted((r.page_id or 0, r.text) for r in with_main_text(pages).collect())
     assert got == [(0, "x"), (1, ""), (2, ""), (3, long.strip()), (4, "same"), (4, "same")]
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+COMMENTS = f"<p>{PROSE}</p>" * 12
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p>Short.</p></article><section class='reader-comments'>" + COMMENTS + "</section>",
+    "<div id='content'><p>Short.</p></div><div id='comments-section'>" + COMMENTS + "</div>",
+    "<main><p>Short.</p><div class='ad-slot'>Buy.</div><div class='newsletter-signup'>Join.</div><ul class='comment-list'><li>No.</ul></main>",
+    "<main><p>Short.</p><div class='adSlot'>Buy.</div><article class='comment'><p>No.</p></article></main>" + COMMENTS,
+    "<article><p>Short.</p></article><div>" + COMMENTS + "</div>",
+    "<aside><article><p>A teaser</p></article></aside><main><p>Short.</p></main>",
+    "<div class='post comments-open has-sidebar'><article><p>Short.</p></article></div>",
+])
+def test_article_survives_longer_neighbours(page):
+    assert main_text(FRAME.format(page)) == "Short."
+
+
+def test_all_of_the_densest_article_is_kept():
+    teaser = "<article class='teaser'><p>See more.</p></article>"
+    story = f"<article><header><h1>Head</h1></header><p>{PROSE}</p><article><p>Box</p></article><p>End</p></article>"
+    assert main_text(FRAME.format(teaser * 9 + story + teaser)) == "\n\n".join(["Head", PROSE.strip(), "Box", "End"])
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<li><ul>", "<div>x</p>", "<a x='\">\" ", "<!x", "<!--", "<", "<p class=", "<article>", "&#", "</x"])
+def test_time_grows_in_step_with_the_page(part):
+    def seconds(size):
+        page, start = part * (size // len(part)) + "<p>end", time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    assert min(seconds(800_000) for _ in range(2)) < 16 * min(seconds(100_000) for _ in range(3)) + 0.1
+
+
+def test_character_references_of_any_length():
+    assert main_text("<p>&#" + "0" * 50_000 + "65; &#" + "9" * 50_000 + "; &#x41; &amp;</p>") == "A \ufffd A &"
