@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tavola.llm.bpe import byte_letters
 from tavola.llm.texts import settled, slices, strings
@@ -29,6 +32,14 @@ from tavola.llm.texts import settled, slices, strings
 # The split pattern of byte-level vocabularies of this kind.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern steps back over white space before a word, which fails on runs of about a million characters.
+LONG_SPACE = 100_000
+_SPACE = re.compile(r"\s+")
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) >= LONG_SPACE and any(match.end() - match.start() >= LONG_SPACE for match in _SPACE.finditer(text))
+
 
 def byte_level_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Token bytes and special tokens of a byte-level tokenizers JSON file, each with its id."""
@@ -58,11 +69,13 @@ def tokenised_pieces(docs: DataFrame, vocabulary_path: str, max_tokens: int, end
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("byte level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        library = lru_cache(lambda: Tokenizer.from_file(vocabulary_path))  # slower, but copes with white space of any length
         task, made = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches):
             rows = []
             for number, text in enumerate(strings(batch)):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                found = library().encode(text, add_special_tokens=False).ids if _has_long_space(text) else encoding.encode_to_numpy(text, allowed_special="all")
+                ids = np.append(found, end_id).astype("<u4")
                 cuts = _pieces(ids, max_tokens)
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                     content = ids[start:stop].tobytes()
@@ -123,7 +136,7 @@ def pack(docs: DataFrame, vocabulary_path: str, max_tokens: int = 1024, end_id:
 
     Returns one row for each piece: ``id, piece, start, length, ids_crc32, sequence_id, offset``
     (and ``ids`` with ``keep_ids``). The pieces of a sequence follow each other without gaps from
-    offset 0. An empty table gives an empty result.
+    offset 0. An empty table gives an empty result, and repeated rows are packed each for itself.
     """
     pieces = settled(tokenised_pieces(docs, vocabulary_path, max_tokens, end_id, **options))
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("pieces"))

@@ -65,3 +65,15 @@ def test_pack_keeps_every_token(spark, corpus):
         assert np.frombuffer(b"".join(r.ids for r in found), "<u4").tolist() == ids
         assert len(found) == -(-len(ids) // 64) and all(r.length == 64 for r in found[1:])
     assert pack(docs.limit(0), path).count() == 0
+
+
+def test_white_space_of_any_length(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 2_000_000, "a" + "\n" * 1_200_000 + " b <|endoftext|>", "x " * 60_000 + " " * 99_999 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(dict)
+    for row in pack(docs, path, keep_ids=True).collect():
+        found[row.id][row.piece] = row.ids
+    for number, text in enumerate(texts):
+        ids = b"".join(found[number][piece] for piece in sorted(found[number]))
+        assert np.frombuffer(ids, "<u4").tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
