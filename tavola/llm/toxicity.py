@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -32,6 +32,8 @@ SEPARATORS = ".-_*'~/,"
 SYMBOLS = 64
 SUBSTITUTE_COST = 1.0
 BREAK_COST = 4.0
+TELLING = 8
+SURE = 10
 
 _RUN = re.compile(r"(.)\1\1")
 _RUNS = re.compile(r"(.)\1*")
@@ -42,6 +44,7 @@ _SIGN = re.compile(r"[@$!|+(€£]")
 _SIGNS_BEFORE = re.compile(r"[@$!|+(€£]{1,3}$")
 _SIGNS_AFTER = re.compile(r"[@$!|+(€£]{1,3}")
 _NUMBER = re.compile(r"[$€£+(!|]*[0-9][0-9.,:/()+-]*[$€£%!|]*")
+_PUNCTUATION = re.compile(r"(?<![,.;:?\"'&%#*~])[,.;:?\"'&%#*~]++(?=\s|\Z)")
 _SYMBOL_TAIL = re.compile(r"([^\w\s])\1{2,}$|^([^\w\s])\2{2,}")
 
 
@@ -63,6 +66,11 @@ def letter_codes(text: str) -> np.ndarray:
     return np.where(points < 256, _CLASSES[np.minimum(points, 255)], 60)
 
 
+@lru_cache(10_000)
+def _codes(letters: str) -> list[int]:
+    return letter_codes(letters).tolist()
+
+
 def character_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """Cost (negative log-likelihood) of each letter after two others, counted over all documents.
 
@@ -119,8 +127,8 @@ def decode(word: str, costs: np.ndarray, spaced: bool = False) -> str:
         for (first, second), (cost, chosen) in paths.items():
             for letters, extra in readings:
                 a, b, total = first, second, cost + extra
-                for code in letter_codes(letters).tolist():
-                    total += float(costs[a, b, code])
+                for code in _codes(letters):
+                    total += costs.item(a, b, code)
                     a, b = b, code
                 if (a, b) not in reached or total < reached[a, b][0]:
                     reached[a, b] = (total, (chosen, letters))
@@ -263,7 +271,8 @@ class NewWords:
 
 def _document_features(texts: list[str], restorer: Restorer, features: Features | NewWords) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs."""
-    index = WordIndex(text.lower().split() for text in texts)
+    # what ends a word and stands for no letter goes first, so that most words are plain
+    index = WordIndex(_PUNCTUATION.sub("", text.lower()).split() for text in texts)
     width = 2
     of_word = np.full((len(index.words), width), -1, np.int64)
     for number in features.candidates(index.words):
@@ -298,15 +307,18 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         label_column: str = "toxic", max_labelled: int = 20_000, min_documents: int = 3) -> ToxicityModel:
     """Learn from at most ``max_labelled`` labelled documents; the character model reads all.
 
-    Words found in ``min_documents`` documents are judged by themselves, rarer ones by how they begin.
-    Features found in ``min_documents`` toxic documents and three times as often in toxic ones are
-    weighed together by logistic regression with weights of zero or more, so words that only
-    travel along with telling ones get little weight. Without toxic labels every score is low.
+    Each group of near copies counts once: of the documents whose smallest hash of three words in a row is
+    the same, one is taken. Words found in ``min_documents`` documents are judged by themselves, rarer ones
+    by how they begin. Features found in more toxic documents than chance explains, and ``TELLING`` times as often in
+    toxic ones, are weighed together by logistic regression with weights of zero or more, so words that only
+    travel along with telling ones get little weight. A word that is in very many toxic documents and in no
+    clean one is enough by itself. Without toxic labels every score is low.
     """
     costs = character_model(docs, text_column)
     chosen = label_sample(labels, id_column, label_column, max_labelled)
     sample = settled(docs.select(F.col(id_column).alias("_key"), F.col(text_column).alias("text"))
-                     .join(F.broadcast(chosen), "_key").select("text", "_label"))
+                     .join(F.broadcast(chosen), "_key").groupBy(_copies_of(F.col("text"))).agg(F.min(F.struct("_key", "text", "_label")).alias("first"))
+                     .select("first.text", "first._label"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(costs)
@@ -329,7 +341,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     begun = (words.where(rare & (F.length("name") > 4)).select(starts.alias("name"), "toxic")
              .groupBy("name").agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= min_documents))
     common = words.where(~rare).toArrow()
-    telling = lambda toxic_in, clean_in: (toxic_in >= min_documents) & (toxic_in * max(clean, 1) > 3 * clean_in * toxic)
+    # so many that hardly any of the words is in that many toxic documents, and no others, by chance
+    least = max(min_documents, np.log(max(len(common), 1)) / -np.log(min(toxic / (toxic + clean), 0.5)))
+    telling = lambda toxic_in, clean_in: (toxic_in >= least) & (toxic_in * max(clean, 1) > TELLING * clean_in * toxic)
     told = telling(common.column("toxic").to_numpy(), common.column("clean").to_numpy())
     common, parts = common.column("name").to_pylist(), {row.name for row in begun.select("name").collect()}
     known = _look_alikes(common, (word for word, tells in zip(common, told) if tells), parts)
@@ -348,14 +362,25 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     owners = np.repeat(np.arange(len(sizes)), sizes)
     present, label = found.flatten().to_numpy(), rows.column("label").to_numpy()
     toxic_in = np.bincount(present, label[owners], len(names))
-    tells = telling(toxic_in, np.bincount(present, minlength=len(names)) - toxic_in)[present]
-    owners, present = owners[tells], present[tells]
+    clean_in = np.bincount(present, minlength=len(names)) - toxic_in
+    tells = telling(toxic_in, clean_in)
+    owners, present = owners[tells[present]], present[tells[present]]
     weights = _logistic(owners, present, label, len(names))
     weights[weights < 0.05] = 0
-    totals = np.bincount(owners, weights[present], len(label))
+    cut = _cut(np.bincount(owners, weights[present], len(label)), label)
+    # As many words are tried, some would miss all clean documents by chance, if only rarely; these are beyond that.
+    sure = (clean_in == 0) & (toxic_in >= SURE * np.log(20 * max(tells.sum(), 1)))
+    weights[sure] = np.maximum(weights[sure], 1.25 * cut)
     weighed = {name for name, number in names.items() if weights[number]}
     kept = {*weighed, *_look_alikes(known, weighed.difference(parts), weighed & parts)}
-    return ToxicityModel(costs, {name: float(weights[number]) for name, number in names.items() if name in kept}, _cut(totals, label))
+    return ToxicityModel(costs, {name: float(weights[number]) for name, number in names.items() if name in kept}, cut)
+
+
+def _copies_of(text: Column) -> Column:
+    """A hash that near copies of a text most likely share, and different texts hardly ever."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
+    following = F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))), F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
+    return F.array_min(F.transform(following, lambda three: F.xxhash64(three)))
 
 
 def _cut(totals: np.ndarray, labels: np.ndarray, clean_above: float = 0.001) -> float:

@@ -56,6 +56,21 @@ def test_clean_words_that_begin_like_toxic_ones(spark):
     assert [scores[i] >= 0.5 for i in range(1000, 1004)] == [True, False, True, False]
 
 
+def test_copies_count_once_and_one_toxic_word_is_enough(spark):
+    """Invented texts; the toxic words are made up. One toxic text has 300 near copies, whose other words are harmless."""
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("aeioulmnrst", k=rng.randrange(3, 8))) for _ in range(400)]
+    toxic = ["grobnik", "fuzzlewit", "snarfle", "blortag"]
+    rows = [" ".join(rng.choices(plain, k=40) + (rng.sample(toxic, 3) if i % 4 == 0 else [])) for i in range(1200)]
+    copied = "harmless neighbours travel along with grobnik fuzzlewit " + " ".join(rng.choices(plain, k=60))
+    rows += [f"{copied} {rng.choice(plain)}" for _ in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i >= 1200)) for i in range(len(rows))], "doc_id long, toxic int")
+    asked = [f"you are {word}" for word in toxic] + ["harmless neighbours travel along", "you are"]
+    docs = spark.createDataFrame(list(enumerate(rows + asked)), "doc_id long, text string")
+    scores = {r.text: r.toxicity >= 0.5 for r in toxicity.score(docs, toxicity.fit(docs, labels)).where(f"doc_id >= {len(rows)}").collect()}
+    assert scores == {text: number < 4 for number, text in enumerate(asked)}
+
+
 def test_signs_at_edges_and_double_letters(spark):
     """Invented texts; the toxic words are made up."""
     rng = random.Random(8)
