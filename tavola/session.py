@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: ANSI semantics, wall-clock timestamps without zones, adaptive
 # execution (partition coalescing and skew-join splitting) on.
@@ -59,3 +59,14 @@ def run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A folder of its own for one run of ``job`` under the shared root; never reused."""
     base = (root or shared_root(spark)).rstrip("/")
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared folder from then on.
+
+    Loops use it to cut the plan of earlier passes. The rows survive lost executors.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
