@@ -193,6 +193,6 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **option
     """
     text_column = options.get("text_column", "text")
     groups = near_duplicate_groups(docs, id_column, **options)
-    kept = groups.where("id = component").select(F.col("id").alias("_kept")).distinct()
-    first = docs.join(kept, F.col(id_column) == F.col("_kept"), "left_semi").dropDuplicates([id_column, text_column])
+    kept = groups.where("id = component").select(F.col("id").alias("kept")).distinct()
+    first = docs.join(kept, docs[id_column] == kept["kept"], "left_semi").dropDuplicates([id_column, text_column])
     return first.unionByName(docs.where(F.col(id_column).isNull()))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tavola.llm.boosting import BoostedTrees
-from tavola.llm.texts import slices, strings, with_column_from
+from tavola.llm.texts import hashed_below, slices, strings, with_column_from
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -36,6 +36,9 @@ _TOKEN_CHARACTER = re.compile(r"[A-Za-z0-9_/+-]")
 # What labels a token as a secret when the trees are trained: a name that says so before it, or the public format of access key ids.
 _SECRET_NAME = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|token|secret|key|credential)s?[\"']?\s*[=:]\s*[\"']?$", re.I)
 _KEY_ID = re.compile(r"A[KS]IA[0-9A-Z]{16}$")
+# What labels a number as personal: the formats of national phone and identity numbers, or a word that says so before it.
+_NATIONAL = re.compile(r"[0-9]{3}[).]? ?[-.]?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
+_NUMBER_NAME = re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|social security)\W{0,3}(?:number|no)?\W{0,3}$", re.I)
 LEAST_TOKEN = 12
 
 Span = tuple[int, int, str]
@@ -141,12 +144,23 @@ def _extra(text: str, spans: list[Span], proposed: list[Span], chances: np.ndarr
     return added
 
 
-def fit(docs: DataFrame, text_column: str = "text", max_candidates: int = 20_000, precision: float = 0.99) -> SpanModel:
-    """Train on at most ``max_candidates`` candidates, drawn by a hash over all documents.
+def _is_personal(text: str, span: Span) -> bool:
+    """The label that format and surroundings give a candidate."""
+    start, end, kind = span
+    value, before = text[start:end], text[max(0, start - 32):start]
+    if kind == "number":
+        return bool(_NATIONAL.fullmatch(value) or _NUMBER_NAME.search(before))
+    return bool(_KEY_ID.match(value) or _SECRET_NAME.search(before))
+
+
+def fit(docs: DataFrame, text_column: str = "text", max_documents: int = 200_000, max_candidates: int = 20_000,
+        precision: float = 0.99) -> SpanModel:
+    """Train on at most ``max_candidates`` different values found in about ``max_documents`` documents, both chosen by a hash.
 
-    There are no hand-made labels: a candidate counts as personal when it passes the checks of a fixed
-    format, is named as a secret by the text before it, or has the public format of an access key id.
-    Every fourth candidate is held back to set the thresholds: the lowest from which this ``precision`` holds.
+    There are no hand-made labels. A number counts as personal when it has the format of a national phone or
+    identity number, or a word before it says so; a token when the text before it names a secret, or when it has
+    the public format of an access key id. Spans of the fixed formats always count, so they aren't learned.
+    Every fourth value is held back to set the thresholds: the lowest from which this ``precision`` holds.
     """
     width = len(describe("1234567", (0, 7, "number")))
 
@@ -157,15 +171,17 @@ def fit(docs: DataFrame, text_column: str = "text", max_candidates: int = 20_000
                 spans, runs = checked_spans(text)
                 known = {span[:2] for span in spans}
                 for span in candidates(text, runs):
-                    value = text[span[0]:span[1]]
-                    sure = span[:2] in known or bool(_KEY_ID.match(value)) or (span[2] == "secret" and bool(_SECRET_NAME.search(text[max(0, span[0] - 24):span[0]])))
-                    rows.append((value, sure, describe(text, span)))
+                    if span[:2] not in known:
+                        rows.append((text[span[0]:span[1]], _is_personal(text, span), describe(text, span)))
             if rows:
                 value, sure, traits = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(sure), pa.array(traits, pa.list_(pa.float64()))], ["value", "sure", "traits"])
 
-    found = docs.select(F.col(text_column).alias("text")).mapInArrow(propose, "value string, sure boolean, traits array<double>")
-    sample = (found.select(F.xxhash64("value").alias("turn"), "sure", "traits").orderBy("turn", "traits").limit(max_candidates)).toArrow()
+    chosen = docs.where(hashed_below(F.xxhash64(*docs.columns), max_documents, docs.count()))
+    found = chosen.select(F.col(text_column).alias("text")).mapInArrow(propose, "value string, sure boolean, traits array<double>")
+    # a value can be proposed as a number and as a secret
+    values = found.groupBy(F.xxhash64("value", F.get("traits", 0)).alias("turn")).agg(F.min(F.struct("sure", "traits")).alias("first"))
+    sample = values.orderBy("turn").limit(max_candidates).select("first.*").toArrow()
     traits = sample.column("traits").combine_chunks().flatten().to_numpy().reshape(-1, width)
     sure = sample.column("sure").to_numpy().astype(float)
     held = np.arange(len(sure)) % 4 == 3

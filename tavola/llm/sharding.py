@@ -38,7 +38,7 @@ def interleave(rows: DataFrame, shards: int, source_column: str = "source", seed
     """
     rows = rows.drop("shard", "slot")
     columns = rows.columns
-    turned = rows.select("*", F.xxhash64(F.lit(seed), *(F.col(name) for name in columns)).alias("_turn"),
+    turned = rows.select(F.struct(*columns).alias("row"), F.xxhash64(F.lit(seed), *(F.col(name) for name in columns)).alias("_turn"),
                          F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("_source"))
     turned = turned.withColumn("_part", F.shiftrightunsigned("_turn", 52))
     ranked = _numbered(turned, ["_source"], "_part", ["_turn"], "_rank").drop("_part")
@@ -50,4 +50,4 @@ def interleave(rows: DataFrame, shards: int, source_column: str = "source", seed
     shard = F.expr(f"_place * {shards} div _place_of")
     start = F.expr(f"(shard * _place_of + {shards - 1}) div {shards}")
     return placed.withColumn("shard", shard).withColumn("slot", F.col("_place") - start).select(
-        *columns, F.col("shard").cast("int").alias("shard"), "slot")
+        "row.*", F.col("shard").cast("int").alias("shard"), "slot")

@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -103,17 +103,26 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def hashed_below(turn: Column, wanted: int, total: int) -> Column:
+    """Whether a row is among the about ``wanted`` of ``total`` rows with the smallest 64-bit hashes ``turn``, with so much to
+    spare that hardly ever fewer pass."""
+    share = (wanted + 8 * wanted ** 0.5) / max(total, 1)
+    return F.lit(True) if share >= 1 else turn < int(share * 2 ** 64) - 2 ** 63
+
+
 def label_sample(labels: DataFrame, key: str, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled keys, chosen by a hash of the key; one row for each key.
 
     Rows without key or label, and keys with contradicting labels, are left out. The bound makes
-    the result small enough to broadcast whatever the size of the label table.
+    the result small enough to broadcast whatever the size of the label table. Only about as many rows are
+    put in order.
     """
     clean = (labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
              .where("_key is not null and _label in (0, 1)")
              .groupBy("_key").agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
              .where("_label = _most").drop("_most"))
-    return clean.orderBy(F.xxhash64("_key"), "_key").limit(max_rows)
+    turn = F.xxhash64("_key")
+    return clean.where(hashed_below(turn, max_rows, clean.count())).orderBy(turn, "_key").limit(max_rows)
 
 
 def _term_bytes() -> np.ndarray:

@@ -53,3 +53,18 @@ def test_learned_spans_join_the_checked_ones(spark):
     assert clean[2] == "some words before call [phone] now and after" and clean[3] == rows[3][1]
     assert clean[1000] is None and clean[1001] == "" and clean[None] == "[email]"
     assert pii.with_spans(docs.limit(0), pii.fit(docs.limit(0))).count() == 0
+
+
+def test_numbers_without_country_code_are_found(spark):
+    """All numbers are made up for the test."""
+    rng = random.Random(7)
+    digits = lambda count: "".join(rng.choices("0123456789", k=count))
+    make = [lambda: f"call {digits(3)}-{digits(3)}-{digits(4)} today", lambda: f"ssn {digits(3)}-{digits(2)}-{digits(4)} on file",
+            lambda: f"part {digits(4)} {digits(5)} in stock", lambda: f"from 2019-{digits(2)}-{digits(2)} to now", lambda: f"tel. ({digits(3)}) {digits(3)}-{digits(4)}"]
+    docs = spark.createDataFrame([(i, f"words {make[i % 5]()} and more") for i in range(2000)] + [(9000 + i, "words call 415-555-2671 today and more") for i in range(3000)],
+                                 "doc_id long, text string")
+    model = pii.fit(docs)
+    found = {row.doc_id: row.text for row in pii.redacted(docs, model).where("doc_id between 1000 and 1999 or doc_id = 9001").collect()}
+    assert found.pop(9001) == "words call [number] today and more"
+    hits = {kind: sum("[number]" in text for number, text in found.items() if number % 5 == kind) / 200 for kind in range(5)}
+    assert min(hits[0], hits[1], hits[4]) > 0.95 and max(hits[2], hits[3]) < 0.02, hits

@@ -3,7 +3,9 @@
 import math
 import random
 
-from tavola.llm.vector_search import top_k, whole_vectors
+import numpy as np
+
+from tavola.llm.vector_search import Grid, top_k, whole_vectors
 
 
 def test_top_k_equals_brute_force(spark):
@@ -23,3 +25,13 @@ def test_top_k_equals_brute_force(spark):
     few = vectors.where("id < 3")
     assert top_k(few, few.where("id = 0"), 5).count() == 2
     assert top_k(few.limit(0), few, 5).count() == 0
+
+
+def test_bounds_hold_for_any_size():
+    rng = np.random.default_rng(3)
+    for size in (1, 90, 10 ** 6):
+        vectors, queries = rng.integers(-size, size + 1, (500, 64)), rng.integers(-size, size + 1, (20, 64)).astype(float)
+        grid = Grid(vectors.min(axis=0), vectors.max(axis=0))
+        lower, upper = grid.bounds(grid.cells(vectors), queries)
+        exact = queries @ vectors.T
+        assert (lower <= exact).all() and (exact <= upper).all()
