@@ -14,16 +14,21 @@ from tavola.llm import near_duplicates, personal_data, quality, queries, toxicit
 from tavola.session import run_folder
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return "_" + max(docs.columns, key=len)
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, docs, folder), into="_score")
-    return scored.where("_score < 0.5").drop("_score")
+    name = _free_name(docs)
+    return toxicity.score(docs, queries.toxicity_model(spark, docs, folder), into=name).where(F.col(name) < 0.5).drop(name)
 
 
 def without_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely of good quality than poor."""
-    scored = quality.score(docs, queries.quality_model(spark, docs, folder), into="_score")
-    return scored.where("_score >= 0.5").drop("_score")
+    name = _free_name(docs)
+    return quality.score(docs, queries.quality_model(spark, docs, folder), into=name).where(F.col(name) >= 0.5).drop(name)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +52,11 @@ STAGES = [("toxicity", without_toxic_documents), ("quality", without_poor_docume
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each result is stored, and read by the next stage."""
+    """Apply all stages to the documents of ``folder``; each result is stored, and read by the next stage.
+
+    Repeated rows are near duplicates of each other, so one of them goes on. Texts that are null or empty are too.
+    Further columns are kept up to the last stage, whatever their names.
+    """
     docs, stored = spark.read.parquet(f"{folder}/documents.parquet"), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{stored}/{number}")
