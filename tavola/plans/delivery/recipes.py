@@ -106,6 +106,18 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     return _top_requested(lines, toppings, "exclusions")
 
 
+def counted_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame, keep: list[str]) -> DataFrame:
+    """What :func:`carried_ingredients` gives, with a ``quantity`` in place of repeated rows.
+
+    Copies are counted inside each line's own list, so nothing is grouped or shuffled.
+    """
+    kept = F.filter("carried_ids", lambda item: ~F.array_contains(F.col("exclusion_ids"), item))
+    ids = carried_ids(lines, recipes).select(*keep, kept.alias("kept_ids"))
+    counts = F.transform(F.array_distinct("kept_ids"), lambda item: F.struct(
+        item.alias("ingredient_id"), F.size(F.filter("kept_ids", lambda other: other == item)).cast("bigint").alias("quantity")))
+    return ids.select(*keep, F.inline(counts)).join(ingredient_names(toppings), "ingredient_id")
+
+
 # ---------------------------------------------------------------- per line
 
 # Lines that name no ingredient are spread over this many join keys, so they never meet in one task.
@@ -173,11 +185,7 @@ LINE_KEYS = ["order_id", "line_no", "customer_id", "pizza_id"]
 
 
 def _line_quantities(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    # Numbering leaves the lines hash-partitioned by order_id; counting per (line, ingredient)
-    # reuses that partitioning, so the count needs no further shuffle.
-    copies = carried_ingredients(numbered_lines(lines), recipes, toppings, LINE_KEYS)
-    return (copies.groupBy(*LINE_KEYS, "ingredient_id", "ingredient_name")
-            .agg(F.count("*").alias("quantity")))
+    return counted_ingredients(numbered_lines(lines), recipes, toppings, LINE_KEYS)
 
 
 def line_ingredient_quantities(lines: DataFrame, recipes: DataFrame,

@@ -19,7 +19,7 @@ from tavola.functions import ratio, rounded, slot_digits
 from tavola.operators import delete_where
 from tavola.plans.delivery.prepared import (delivered_dispatches, dispatches, numbered_lines,
                                              product_names)
-from tavola.plans.delivery.recipes import (LINE_KEYS, carried_ingredients, named_lists,
+from tavola.plans.delivery.recipes import (LINE_KEYS, counted_ingredients, named_lists,
                                            recipe_ingredients)
 from tavola.session import shared_root
 from tavola.sources import DELIVERY_TABLES, RESTAURANT_TABLES, Source, TableStore, read_table
@@ -170,10 +170,8 @@ def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFr
     resolved = (named_lists(numbered_lines(lines), toppings).join(product_names(types), "pizza_id", "left")
                 .withColumnRenamed("pizza_name", "product_name"))
     stored_lines = store.create("resolved_lines", resolved)
-    copies = carried_ingredients(stored_lines, recipes, toppings, LINE_KEYS)
-    quantities = (copies.groupBy(*LINE_KEYS, "ingredient_id", "ingredient_name")
-                  .agg(F.count("*").alias("quantity"))
-                  .select("order_id", "line_no", "ingredient_id", "ingredient_name", "quantity"))
+    quantities = counted_ingredients(stored_lines, recipes, toppings, LINE_KEYS).select(
+        "order_id", "line_no", "ingredient_id", "ingredient_name", "quantity")
     return store.create(quantities_table, quantities)
 
 
