@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ ACTIVE_DAYS = 30
 SEASON_WEEKS = 8
 UNUSUAL_SCORE = 3.5
 LEAST_SHARE = "0.005"
+REORDER_START = dt.date(2025, 12, 2)
+REORDER_DAYS = 30
+PAST_STARTS = 6
+MOST_RECENT = 12
+PRIOR = 10
 
 
 def _calendar(days: DataFrame) -> DataFrame:
@@ -97,6 +104,35 @@ def extras_combinations(lines: DataFrame, toppings: DataFrame, least_share: str
                         F.size("ids").alias("size"), "items")
 
 
+def predict_reorders(lines: DataFrame, start: dt.date = REORDER_START) -> DataFrame:
+    """The chance that each delivery customer orders within 30 days from ``start``, and whether they did: ``customer_id,
+    ordered, probability``.
+
+    Customers are compared with those who were alike at ``PAST_STARTS`` earlier dates, 30 days apart: as long
+    since the last order (in doubling steps), and as many order days in the 90 days before. The share of these who
+    ordered again is the estimate, drawn towards the share of all by ``PRIOR`` customers' worth. Nothing from
+    ``start`` on is learned from.
+    """
+    days = lines.where("order_time is not null").select("customer_id", F.to_date("order_time").alias("day")).distinct()
+    starts = F.array(*(F.lit(start - dt.timedelta(REORDER_DAYS * back)) for back in range(PAST_STARTS + 1)))
+    seen = days.select("customer_id", "day", F.explode(starts).alias("start")).where(F.col("day") < F.date_add("start", REORDER_DAYS))
+    before = F.col("day") < F.col("start")
+    known = seen.groupBy("customer_id", "start").agg(
+        F.max(F.when(before, F.col("day"))).alias("last"), F.count_if(before & (F.col("day") >= F.date_sub("start", 90))).alias("recent"),
+        F.bool_or(~before).alias("ordered")).where("last is not null")
+    alike = known.select("customer_id", "start", "ordered", F.floor(F.log2(F.datediff("start", "last"))).alias("away"),
+                         F.least("recent", F.lit(MOST_RECENT)).alias("recent"))
+    past = alike.where(F.col("start") < F.lit(start))
+    share = F.coalesce(past.agg(F.avg(F.col("ordered").cast("int"))).scalar(), F.lit(0.5))
+    groups = past.groupBy("away", "recent").agg(F.count("*").alias("customers"), F.count_if("ordered").alias("back"))
+    asked = alike.where(F.col("start") == F.lit(start)).join(groups, ["away", "recent"], "left").fillna(0, ["customers", "back"])
+    return asked.select("customer_id", "ordered", ((F.col("back") + share * PRIOR) / (F.col("customers") + PRIOR)).alias("probability"))
+
+
+def predict_reorders_job(spark: SparkSession, source: str) -> DataFrame:
+    return predict_reorders(Source(spark, source).pizza_lines)
+
+
 def daily_customer_base_job(spark: SparkSession, source: str) -> DataFrame:
     return daily_customer_base(Source(spark, source).pizza_lines)
 

@@ -7,10 +7,12 @@ import datetime as dt
 
 import pytest
 
+from compare import data_dir
 from seed import frame
 from tavola.plans.delivery import demand, trips
 from tavola.plans.restaurant import visits
 from tavola.plans.tables import refresh
+from tavola.sources import Source
 
 T = dt.datetime.fromisoformat
 
@@ -79,6 +81,19 @@ def test_extras_in_sets_of_three(spark):
     assert demand.extras_combinations(lines.limit(0), toppings).count() == 0
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
+def test_reorder_chances_beat_last_months_share(spark, scale):
+    lines = Source(spark, data_dir(scale)).pizza_lines
+    start = demand.REORDER_START
+    rows = {row.customer_id: row for row in demand.predict_reorders(lines).collect()}
+    recent = {row.customer_id for row in lines.where(f"order_time >= '{start - dt.timedelta(30)}' and order_time < '{start}'").select("customer_id").distinct().collect()}
+    share = len(recent) / len(rows)
+    error = lambda chance: sum((chance(row) - row.ordered) ** 2 for row in rows.values())
+    assert error(lambda row: row.probability) < error(lambda row: share)
+    earlier = demand.predict_reorders(lines.where(f"order_time < '{start}'")).collect()
+    assert {row.customer_id: row.probability for row in earlier} == {number: row.probability for number, row in rows.items()}
+
+
 SALES = [("A", 1, 1), ("A", 1, 1), ("A", 1, 2), ("A", 3, 2), ("A", 9, 1), ("B", 1, 1), ("B", 3, 1), ("C", 4, 2), ("C", 5, 44), ("GUEST", 1, 1), ("GUEST", 30, 1), ("A", None, 1)]
 
 
