@@ -31,7 +31,8 @@ class TableStore:
         self._log_version("", "").limit(0).write.mode("ignore").parquet(self.versions)
         latest = spark.read.parquet(self.versions).groupBy("name").agg(F.max_by("location", "written").alias("location"))
         for name, location in latest.collect():
-            if not self.exists(name):
+            # another session may have replaced a table that this one knows; version folders have unique names
+            if not self.exists(name) or self.location(name).rsplit("/", 1)[-1] != location.rsplit("/", 1)[-1]:
                 self._register(name, location)
 
     def _log_version(self, name: str, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tavola.functions import as_instant, as_wall_time, hour_start
 from tavola.plans.delivery import orders, recipes
 from tavola.plans.tables import jobs
 from tavola.session import shared_root
-from tavola.sources import Source
+from tavola.sources import Source, TableStore
 
 from compare import data_dir
 
@@ -110,3 +110,13 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(Session())
+
+
+def test_a_known_table_follows_its_latest_version(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), "followed")
+    store.create("numbers", spark.range(3))
+    old = store.location("numbers")
+    store.replace("numbers", spark.range(5))
+    store._register("numbers", old)  # as a session sees it that has not heard of the new version
+    assert store.read("numbers").count() == 3
+    assert TableStore(spark, str(tmp_path), "followed").read("numbers").count() == 5
