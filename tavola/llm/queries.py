@@ -37,7 +37,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicit
     return toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out(5, 0)))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.AttentionModel:
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
     """A quality model of these documents, from the labels that are not held out."""
     return quality.fit(docs, _table(spark, folder, "labels").where(~held_out(3, 1)))
 

@@ -95,12 +95,30 @@ def test_quality_on_held_out_texts(labelled):
     assert quality.score(docs.limit(0), quality.fit(docs.limit(0), labelled)).count() == 0
 
 
+def test_junk_of_an_unknown_kind_is_poor(spark):
+    """Invented texts: of three kinds of junk, one at a time is left out of training."""
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("aeioulmnrst", k=rng.randrange(2, 8))) for _ in range(900)]
+    plain = [" ".join(rng.choices(vocabulary, k=rng.randrange(30, 200))) for _ in range(800)]
+    junk = {"shouted": lambda words: [word.upper() + "!!" for word in words], "marked": lambda words: [word + rng.choice(["###", "$$$"]) for word in words],
+            "repeated": lambda words: [word for word in words[:9] for _ in range(12)]}
+    rows = [(text, None) for text in plain] + [(" ".join(make(text.split())), kind) for kind, make in junk.items() for text in plain[:120]]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, kind string").cache()
+    for kind in junk:
+        labels = docs.where("doc_id % 2 = 0").where(f"kind is null or kind != '{kind}'").selectExpr("doc_id", "int(kind is null) as quality")
+        scored = quality.score(docs, quality.fit(docs, labels)).where("doc_id % 2 = 1").collect()
+        assert np.mean([r.quality < 0.5 for r in scored if r.kind == kind]) > 0.9
+        assert np.mean([r.quality >= 0.5 for r in scored if r.kind is None]) > 0.97
+
+
 def test_passages_do_not_depend_on_the_slice():
     rng = random.Random(3)
+    counts = np.random.default_rng(3).integers(0, 50, (2, quality.SEQUENCES))
+    letters = quality.LetterModel.of(*counts)
     texts = ["".join(rng.choices("ab C.!\n", k=rng.randrange(3000))) for _ in range(30)] + ["", " "]
-    together, bags = quality.passage_vectors(texts)
+    together, bags = quality.passage_vectors(texts, letters)
     for number, text in enumerate(texts):
-        alone, _ = quality.passage_vectors([text])
+        alone, _ = quality.passage_vectors([text], letters)
         assert alone.shape[0] == (bags == number).sum() == max(1, -(-len(text.split()) // quality.PASSAGE_WORDS))
         np.testing.assert_allclose(alone, together[bags == number], atol=2e-3)
 
