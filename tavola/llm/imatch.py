@@ -9,11 +9,12 @@ ones tell short documents apart, sparse ones long documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.texts import slices, strings, term_hashes
@@ -23,7 +24,6 @@ SUBSETS = 16
 DENSITIES = 11
 SLICE_BYTES = 4 << 20
 RANGE_ROWS = 4000
-MOST_RANGES = 1024
 
 
 def lexicon(docs: DataFrame, text_column: str = "text", idf_band: tuple[float, float] = IDF_BAND) -> np.ndarray:
@@ -94,27 +94,48 @@ def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where((left == right).all(axis=1), 1.0, same / np.maximum(counts, 1))
 
 
+def range_count(rows: int) -> int:
+    """Into how many ranges to cut a table: one for each ``RANGE_ROWS`` rows, and from a quarter of a billion rows on, fewer but longer ones."""
+    return max(1, min(rows // RANGE_ROWS, 4 * math.isqrt(rows)))
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    """A constant array of whole numbers, made from one string so that a long one stays a small expression."""
+    listed = ",".join(map(str, values))
+    return F.split(F.lit(listed), ",").cast("array<bigint>") if listed else F.array().cast("array<bigint>")
+
+
+def _count_above(place: Column, cuts: list[int]) -> Column:
+    """How many of the distinct ``cuts`` are greater than ``place``, found in two steps: first the block of cuts, then the cut."""
+    falling = sorted(cuts, reverse=True)
+    block = math.isqrt(len(falling)) + 1
+    above = lambda part: F.size(F.filter(part, lambda cut: cut > place))
+    skipped = F.greatest(above(_numbers(falling[::block])) - 1, F.lit(0)) * block
+    return skipped + above(F.slice(_numbers(falling), skipped + 1, block))
+
+
 def with_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Rows ``(id, text, guest)`` dealt so that every document is followed by the next one, by descending id.
 
     Ids are cut into ranges, and each range also gets the document that comes after its last one, as
-    a guest; the very last is followed by the very first. Texts move once.
+    a guest; the very last is followed by the very first. Texts move once. Of each range, only its bounds pass
+    through the driver.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     place = F.coalesce("id", F.lit(-(1 << 63)))
-    ranges = min(MOST_RANGES, max(1, rows.count() // RANGE_ROWS))
+    ranges = range_count(rows.count())
     cuts = rows.approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    number = F.size(F.filter(F.array(*(F.lit(int(cut)) for cut in sorted(set(cuts)))).cast("array<bigint>"), lambda cut: cut > place))
-    numbered = rows.withColumn("range", number)
-    heads = sorted(numbered.groupBy("range").agg(F.max(place)).collect())
-    # a range's first document is also the guest of the range before it
-    host = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    hosts = F.create_map(*(F.lit(x) for pair in host.items() for x in pair)) if host else F.lit(None).cast("map<bigint,int>")
-    guest = F.element_at(hosts, place)
+    cuts = sorted({int(cut) for cut in cuts})
+    numbered = rows.withColumn("range", _count_above(place, cuts))
+    heads = dict(numbered.groupBy("range").agg(F.max(place)).collect())
+    # a range's first document is also the guest of the range before it; ranges without rows are passed over
+    filled = sorted(heads)
+    before = {number: filled[i - 1] for i, number in enumerate(filled)}
+    of_range = lambda values: F.element_at(_numbers(values.get(number, 0) for number in range(len(cuts) + 1)), F.col("range") + 1)
     homes = F.array_compact(F.array(F.struct(F.col("range"), F.lit(False).alias("guest")),
-                                    F.when(guest.isNotNull(), F.struct(guest.cast("int").alias("range"), F.lit(True).alias("guest")))))
+                                    F.when(of_range(heads) == place, F.struct(of_range(before).cast("int").alias("range"), F.lit(True).alias("guest")))))
     dealt = numbered.select("id", "text", F.explode(homes).alias("home")).select("id", "text", "home.range", "home.guest")
-    return (dealt.repartition(max(ranges, 1), "range")
+    return (dealt.repartition(ranges, "range")
             .sortWithinPartitions("range", "guest", F.desc_nulls_last("id"), "text").select("id", "text", "guest"))
 
 

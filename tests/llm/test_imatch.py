@@ -39,3 +39,13 @@ def test_every_document_meets_the_next(spark, corpus, monkeypatch):
     assert np.mean([r.near_edited for r in long]) > 0.3 > 0.15 > np.mean([r.near_next for r in long])
     assert imatch.compare_with_edits(docs.limit(0), terms).count() == 0
     assert imatch.compare_with_edits(docs.where("doc_id = 7"), terms).count() == 1
+
+
+def test_ranges_grow_with_the_table(spark):
+    counts = [imatch.range_count(10 ** power) for power in range(12)]
+    assert counts[:4] == [1] * 4 and all(more > less for less, more in zip(counts[4:], counts[5:])) and counts[11] > 1_000_000
+    for cuts in ([], [5], list(range(-3000, 9000, 3))):
+        places = spark.range(-3010, 9010, 7)
+        got = places.select("id", imatch._count_above(places["id"], cuts).alias("above")).collect()
+        values = np.array(cuts, np.int64)
+        assert all(row.above == (values > row.id).sum() for row in got)
