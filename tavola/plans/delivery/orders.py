@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import hour_start, month_start, percent, ratio, rounded, weekday_name
-from tavola.plans.delivery.prepared import (delivered_order_ids, dispatches, order_rollup,
-                                            product_names, typed_lines)
+from tavola.plans.delivery.prepared import (delivered_lines, delivered_order_ids, dispatches,
+                                            order_rollup, product_names, typed_lines)
 from tavola.sources import Source
 
 
@@ -58,6 +58,14 @@ def largest_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return delivered.agg(F.max("items").alias("max_items"))
 
 
+def modified_items_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered pizzas per customer with and without a change: ``customer_id, status, items``."""
+    typed = typed_lines(delivered_lines(lines, deliveries))
+    changed = (F.size("exclusion_ids") > 0) | (F.size("extra_ids") > 0)
+    status = F.when(changed, F.lit("modified")).otherwise(F.lit("unmodified"))
+    return typed.groupBy("customer_id", status.alias("status")).agg(F.count("*").alias("items"))
+
+
 def _delivered_change_kinds(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     # Lines of delivered orders as distinct (order, customer, list texts) with a count ``n``; the
     # grouping reuses the join's dealing by order_id, and lists are parsed once per distinct kind.
@@ -66,15 +74,6 @@ def _delivered_change_kinds(lines: DataFrame, deliveries: DataFrame) -> DataFram
         F.count("*").alias("n")))
 
 
-def modified_items_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered pizzas per customer with and without a change: ``customer_id, status, items``."""
-    typed = _delivered_change_kinds(lines, deliveries)
-    changed = (F.size("exclusion_ids") > 0) | (F.size("extra_ids") > 0)
-    status = F.when(changed, F.lit("modified")).otherwise(F.lit("unmodified"))
-    return (typed.withColumn("status", status).groupBy("customer_id", "status")
-            .agg(F.sum("n").alias("items")))
-
-
 def items_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas with at least one exclusion and at least one extra: ``items``."""
     typed = _delivered_change_kinds(lines, deliveries)
