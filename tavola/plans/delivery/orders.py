@@ -66,20 +66,10 @@ def modified_items_per_customer(lines: DataFrame, deliveries: DataFrame) -> Data
     return typed.groupBy("customer_id", status.alias("status")).agg(F.count("*").alias("items"))
 
 
-def _delivered_change_kinds(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    # Lines of delivered orders as distinct (order, customer, list texts) with a count ``n``; the
-    # grouping reuses the join's dealing by order_id, and lists are parsed once per distinct kind.
-    delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
-    return typed_lines(delivered.groupBy("order_id", "customer_id", "exclusions", "extras").agg(
-        F.count("*").alias("n")))
-
-
 def items_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas with at least one exclusion and at least one extra: ``items``."""
-    typed = _delivered_change_kinds(lines, deliveries)
-    both = (F.size("exclusion_ids") > 0) & (F.size("extra_ids") > 0)
-    return typed.agg(F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).cast("bigint")
-                     .alias("items"))
+    typed = typed_lines(delivered_lines(lines, deliveries))
+    return typed.agg(F.count_if((F.size("exclusion_ids") > 0) & (F.size("extra_ids") > 0)).alias("items"))
 
 
 def _timed(lines: DataFrame) -> DataFrame:
