@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import id_array
+from tavola.plans.delivery.prepared import dealt_by, tasks_for
 from tavola.session import checkpointed
 from tavola.sources import Source
 
@@ -113,7 +114,9 @@ def predict_reorders(lines: DataFrame, start: dt.date = REORDER_START) -> DataFr
     ordered again is the estimate, drawn towards the share of all by ``PRIOR`` customers' worth. Nothing from
     ``start`` on is learned from.
     """
-    days = lines.where("order_time is not null").select("customer_id", F.to_date("order_time").alias("day")).distinct()
+    # Dealt by customer once, which both groupings reuse.
+    dated = lines.where("order_time is not null").select("customer_id", F.to_date("order_time").alias("day"))
+    days = dealt_by(dated, "customer_id", tasks_for(lines)).distinct()
     starts = F.array(*(F.lit(start - dt.timedelta(REORDER_DAYS * back)) for back in range(PAST_STARTS + 1)))
     seen = days.select("customer_id", "day", F.explode(starts).alias("start")).where(F.col("day") < F.date_add("start", REORDER_DAYS))
     before = F.col("day") < F.col("start")
