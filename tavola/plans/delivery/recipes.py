@@ -23,6 +23,10 @@ from tavola.plans.delivery.prepared import delivered_order_ids, numbered_lines,
 from tavola.sources import Source
 
 
+# What decides the ingredients of a line.
+LINE_KINDS = ("pizza_id", "exclusions", "extras")
+
+
 def _no_ids() -> Column:
     return F.array().cast("array<int>")
 
@@ -157,10 +161,12 @@ def named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
 
 def resolved_order_lines(lines: DataFrame, types: DataFrame, toppings: DataFrame) -> DataFrame:
     """Every line numbered, with its product name and the names of its excluded and extra
-    ingredients in written order (unknown ids skipped, '' when none)."""
+    ingredients in written order (unknown ids skipped, '' when none). The customer is given if the
+    lines have one."""
     named = named_lists(numbered_lines(lines), toppings)
     with_product = named.join(product_names(types), "pizza_id", "left")
-    return with_product.select("order_id", "line_no", "customer_id", "pizza_id",
+    customer = [c for c in ("customer_id",) if c in lines.columns]
+    return with_product.select("order_id", "line_no", *customer, "pizza_id",
                                F.col("pizza_name").alias("product_name"), "exclusion_names",
                                "extra_names")
 
@@ -174,8 +180,12 @@ def line_label(product: Column, excluded: Column, added: Column) -> Column:
 
 
 def order_line_labels(lines: DataFrame, types: DataFrame, toppings: DataFrame) -> DataFrame:
-    """A readable label per line, such as 'Carnivore - Exclude Fior di Latte - Extra Nduja'."""
-    resolved = resolved_order_lines(lines, types, toppings)
+    """A readable label per line, such as 'Carnivore - Exclude Fior di Latte - Extra Nduja'.
+
+    Lines are numbered by their kind before anything else, and lines of one kind have the same label. So
+    times and customers can't change which label a number gets, and are not shuffled.
+    """
+    resolved = resolved_order_lines(lines.select("order_id", *LINE_KINDS), types, toppings)
     return resolved.select("order_id", "line_no",
                            line_label(F.col("product_name"), F.col("exclusion_names"),
                                       F.col("extra_names")).alias("label"))
@@ -214,12 +224,9 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
 
 # ---------------------------------------------------------------- totals
 
-# What decides the ingredients of a line.
-LINE_KINDS = ("pizza_id", "exclusions", "extras")
-
-
-def _usage(kinds_with_counts: DataFrame, recipes: DataFrame, toppings: DataFrame,
-           keys: list[str]) -> DataFrame:
+def usage_of_kinds(kinds_with_counts: DataFrame, recipes: DataFrame, toppings: DataFrame,
+                   keys: list[str]) -> DataFrame:
+    """Quantity per ``keys`` and ingredient from kinds of lines, each with its number of lines ``n``."""
     # Each carried copy of an ingredient on a kind of line counts once per line of that kind.
     copies = carried_ingredients(kinds_with_counts, recipes, toppings, [*keys, "n"])
     return (copies.groupBy(*keys, "ingredient_id", "ingredient_name")
@@ -231,7 +238,7 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     """Total quantity of each ingredient in delivered pizzas, largest first."""
     delivered = lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
     collapsed = delivered.groupBy(*LINE_KINDS).agg(F.count("*").alias("n"))
-    usage = _usage(collapsed, recipes, toppings, [])
+    usage = usage_of_kinds(collapsed, recipes, toppings, [])
     return usage.filter(F.col("quantity") > 0).orderBy(F.col("quantity").desc(),
                                                        F.col("ingredient_id").asc())
 
@@ -246,7 +253,7 @@ def weekly_ingredient_demand(lines: DataFrame, deliveries: DataFrame, recipes: D
     dated = delivered.select(*LINE_KINDS, first_time.alias("first_time")).where(F.col("first_time").isNotNull())
     collapsed = dated.groupBy(F.year("first_time").alias("year"), week_from_jan1(F.col("first_time")).alias("week_no"),
                               *LINE_KINDS).agg(F.count("*").alias("n"))
-    usage = _usage(collapsed, recipes, toppings, ["year", "week_no"])
+    usage = usage_of_kinds(collapsed, recipes, toppings, ["year", "week_no"])
     return usage.filter(F.col("quantity") > 0).select("year", "week_no", "ingredient_id",
                                                       "ingredient_name", "quantity")
 
