@@ -1,7 +1,9 @@
 """Streaming jobs over a landing folder, and the changelog they upsert through."""
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from seed import DINER_MENU, DINER_SALES, ROWS, frame
@@ -164,3 +166,28 @@ def test_compacted_changelog_has_the_same_values(spark, tmp_path):
     S.compact_log(spark, log, ["k"], S.latest_values, short)
     assert spark.read.parquet(short).count() == 3
     assert {r.k: r.v for r in S.read_changelog(spark, short, ["k"]).collect()} == {"a": 5, "b": 2}
+
+
+def state_partitions(query):
+    return {operator["numShufflePartitions"] for progress in query.recentProgress for operator in json.loads(progress.json)["stateOperators"]}
+
+
+STATEFUL = {
+    "ingredient_usage": (["pizza_lines", "pizza_deliveries"], ["pizza_recipes", "pizza_toppings"]),
+}
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_state_partitions_do_not_follow_shuffle_partitions(spark, tmp_path, name):
+    landing, log = str(tmp_path / "landing"), str(tmp_path / "log")
+    streamed, fixed = STATEFUL[name]
+    for table in streamed:
+        land(spark, landing, table, ROWS.get(table, []))
+    configured = spark.conf.get(S.SHUFFLE_PARTITIONS)
+    spark.conf.set(S.SHUFFLE_PARTITIONS, "40")
+    try:
+        query = S.run(getattr(S, name)(spark, landing, *[frame(spark, table) for table in fixed], log, f"{log}-progress"))
+        assert state_partitions(query) == {spark.sparkContext.defaultParallelism}
+        assert spark.conf.get(S.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, configured)
