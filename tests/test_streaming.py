@@ -175,6 +175,7 @@ def state_partitions(query):
 STATEFUL = {
     "ingredient_usage": (["pizza_lines", "pizza_deliveries"], ["pizza_recipes", "pizza_toppings"]),
     "volume_per_hour": (["pizza_lines"], []),
+    "delivery_report": (["pizza_lines", "pizza_deliveries", "runner_ratings"], []),
 }
 
 
