@@ -176,6 +176,7 @@ STATEFUL = {
     "ingredient_usage": (["pizza_lines", "pizza_deliveries"], ["pizza_recipes", "pizza_toppings"]),
     "volume_per_hour": (["pizza_lines"], []),
     "delivery_report": (["pizza_lines", "pizza_deliveries", "runner_ratings"], []),
+    "runner_success": (["pizza_deliveries"], []),
 }
 
 
