@@ -177,6 +177,7 @@ STATEFUL = {
     "volume_per_hour": (["pizza_lines"], []),
     "delivery_report": (["pizza_lines", "pizza_deliveries", "runner_ratings"], []),
     "runner_success": (["pizza_deliveries"], []),
+    "loyalty_points": (["diner_sales"], ["diner_menu"]),
 }
 
 
