@@ -178,6 +178,7 @@ STATEFUL = {
     "delivery_report": (["pizza_lines", "pizza_deliveries", "runner_ratings"], []),
     "runner_success": (["pizza_deliveries"], []),
     "loyalty_points": (["diner_sales"], ["diner_menu"]),
+    "late_lines_dropped": (["pizza_lines"], []),
 }
 
 
