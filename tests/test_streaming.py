@@ -179,6 +179,7 @@ STATEFUL = {
     "runner_success": (["pizza_deliveries"], []),
     "loyalty_points": (["diner_sales"], ["diner_menu"]),
     "late_lines_dropped": (["pizza_lines"], []),
+    "service_levels": (["pizza_lines", "dispatch_feed", "rating_feed"], []),
 }
 
 
