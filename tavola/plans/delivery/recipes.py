@@ -113,13 +113,15 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def counted_ingredients(lines: DataFrame, recipes: DataFrame, toppings: DataFrame, keep: list[str]) -> DataFrame:
     """What :func:`carried_ingredients` gives, with a ``quantity`` in place of repeated rows.
 
-    Copies are counted inside each line's own list, so nothing is grouped or shuffled.
+    Copies are counted inside each line's own list, so nothing is grouped or shuffled. Ids are taken out of
+    the list before they are checked and counted: Spark compiles expressions over rows, but interprets
+    functions that it applies inside arrays, which took most of the time for long tables.
     """
-    kept = F.filter("carried_ids", lambda item: ~F.array_contains(F.col("exclusion_ids"), item))
-    ids = carried_ids(lines, recipes).select(*keep, kept.alias("kept_ids"))
-    counts = F.transform(F.array_distinct("kept_ids"), lambda item: F.struct(
-        item.alias("ingredient_id"), F.size(F.filter("kept_ids", lambda other: other == item)).cast("bigint").alias("quantity")))
-    return ids.select(*keep, F.inline(counts)).join(ingredient_names(toppings), "ingredient_id")
+    item = F.col("ingredient_id")
+    ids = carried_ids(lines, recipes).select(*keep, "exclusion_ids", "carried_ids", F.explode(F.array_distinct("carried_ids")).alias("ingredient_id"))
+    quantity = (F.size("carried_ids") - F.size(F.array_remove("carried_ids", item))).cast("bigint")
+    counts = ids.filter(~F.array_contains("exclusion_ids", item)).select(*keep, "ingredient_id", quantity.alias("quantity"))
+    return counts.join(ingredient_names(toppings), "ingredient_id")
 
 
 # ---------------------------------------------------------------- per line
@@ -159,6 +161,29 @@ def named_lists(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
                                     gathered(1).alias("extra_names"))
 
 
+def list_names(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``ids_text, names``: the names of known ingredients in each distinct list text of the lines that has any."""
+    texts = lines.select(F.explode(F.array("exclusions", "extras")).alias("ids_text")).distinct()
+    ids = texts.select("ids_text", F.posexplode(id_array(F.col("ids_text"))).alias("pos", "ingredient_id"))
+    found = F.sort_array(F.collect_list(F.struct("pos", "ingredient_name")))
+    return (ids.join(ingredient_names(toppings), "ingredient_id").groupBy("ids_text")
+            .agg(F.array_join(F.transform(found, lambda s: s["ingredient_name"]), ", ").alias("names")))
+
+
+def with_list_names(numbered: DataFrame, names: DataFrame) -> DataFrame:
+    """What :func:`named_lists` gives, from stored :func:`list_names`.
+
+    People write few different lists, so Spark can broadcast their names once it knows the size of the table.
+    Lines then need no explosion, grouping or shuffle. Lines without ids get keys that no list has.
+    """
+    idle = F.concat(F.lit("-"), F.pmod(F.xxhash64("order_id", "line_no"), F.lit(IDLE_KEYS)))
+    for text, ids, name in (("exclusions", "exclusion_ids", "exclusion_names"), ("extras", "extra_ids", "extra_names")):
+        keyed = numbered.withColumn("_list", F.when(F.size(ids) > 0, F.col(text)).otherwise(idle))
+        named = keyed.join(names.select(F.col("ids_text").alias("_list"), F.col("names").alias(name)), "_list", "left")
+        numbered = named.drop("_list", ids).withColumn(name, F.coalesce(name, F.lit("")))
+    return numbered
+
+
 def resolved_order_lines(lines: DataFrame, types: DataFrame, toppings: DataFrame) -> DataFrame:
     """Every line numbered, with its product name and the names of its excluded and extra
     ingredients in written order (unknown ids skipped, '' when none). The customer is given if the

@@ -19,8 +19,8 @@ from tavola.functions import ratio, rounded, slot_digits
 from tavola.operators import delete_where
 from tavola.plans.delivery.prepared import (delivered_dispatches, dispatches, numbered_lines,
                                              product_names)
-from tavola.plans.delivery.recipes import (LINE_KEYS, counted_ingredients, named_lists,
-                                           recipe_ingredients)
+from tavola.plans.delivery.recipes import (LINE_KEYS, counted_ingredients, list_names,
+                                           recipe_ingredients, with_list_names)
 from tavola.session import shared_root
 from tavola.sources import DELIVERY_TABLES, RESTAURANT_TABLES, Source, TableStore, read_table
 
@@ -164,10 +164,12 @@ def build_delivery_report_job(spark: SparkSession, source: str,
 def stage_ingredient_tables(store: TableStore, lines: DataFrame, recipes: DataFrame,
                             toppings: DataFrame, types: DataFrame,
                             quantities_table: str = "line_quantities") -> DataFrame:
-    """Store recipe ingredients, resolved lines (with product names) and per-line quantities; each
-    stage is read back from the store by the next one. Returns the stored quantity table."""
+    """Store recipe ingredients, the names in each distinct id list, resolved lines (with product names)
+    and per-line quantities; each stage is read back from the store by the next one. Returns the stored
+    quantity table."""
     store.create("recipe_ingredients", recipe_ingredients(recipes, toppings))
-    resolved = (named_lists(numbered_lines(lines), toppings).join(product_names(types), "pizza_id", "left")
+    names = store.create("list_names", list_names(lines, toppings))
+    resolved = (with_list_names(numbered_lines(lines), names).join(product_names(types), "pizza_id", "left")
                 .withColumnRenamed("pizza_name", "product_name"))
     stored_lines = store.create("resolved_lines", resolved)
     quantities = counted_ingredients(stored_lines, recipes, toppings, LINE_KEYS).select(
