@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import sys
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +161,32 @@ def test_service_levels_forget_orders_that_nothing_can_change():
     assert state.kept == ([2], [S.LINE], [30 * S.DAY], [30 * S.DAY])
 
 
+def test_service_levels_make_no_python_call_for_each_order():
+    class State:
+        getOption = None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            pass
+
+    def calls(orders):
+        """Calls within the module while so many orders, made up for the test, each bring a line and a dispatch."""
+        made = []
+        events = pd.DataFrame([(order, kind, S.DAY, S.DAY) for order in range(orders) for kind in (S.LINE, S.DISPATCH)],
+                              columns=["order_id", "kind", "at", "value"])
+        sys.setprofile(lambda frame, event, _: made.append(event) if event == "call" and frame.f_code.co_filename == S.__file__ else None)
+        try:
+            changes = list(S._order_changes((0,), iter([events]), State()))
+        finally:
+            sys.setprofile(None)
+        assert sum(map(len, changes)) == orders
+        return len(made)
+
+    assert calls(10) == calls(1000)
+
+
 def test_compacted_changelog_has_the_same_values(spark, tmp_path):
     log, short = str(tmp_path / "log"), str(tmp_path / "short")
     rows = [("a", 1, 0), ("b", 2, 0), ("a", 4, 1), ("a", 5, 2)]
